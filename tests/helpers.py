@@ -26,12 +26,16 @@ def duck(root: str, tables=CLINICAL) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, places):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, places)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
+        if v == 0:
+            return 0.0
+        # Compare to ``places`` significant digits, so large sums are not held
+        # to more precision than a double carries.
+        return float(f"{v:.{places}g}")
     if isinstance(v, datetime.datetime):
         return v.date() if v.time() == datetime.time() else v
     return v
