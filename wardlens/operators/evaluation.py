@@ -222,3 +222,41 @@ def calibration_table(scored: DataFrame, y: str = "label", p: str = "score", n_b
     return (s.groupBy(decile.alias("decile"))
              .agg(F.avg(F.col(p)).alias("predicted_mean"), F.avg(F.col(y).cast("double")).alias("actual_rate"),
                   F.count(F.lit(1)).alias("count")))
+
+
+def exact_percentiles(df: DataFrame, value: str, fractions, by=(), buckets: int = 256) -> DataFrame:
+    """Exact percentiles of ``value`` per group, interpolated linearly.
+
+    The percentile at fraction f is the value at 0-based position f*(n-1) of the
+    group's sorted non-null values, interpolated between its neighbours. Values
+    are reduced to (value, count) pairs, their running counts are taken with
+    ``running_totals`` (no single task sees a whole group), and each wanted
+    position is looked up as the value whose count range covers it.
+    Returns ``by..., fraction, percentile``; groups without values give no rows.
+    """
+    by = list(by)
+    counts = (df.where(F.col(value).isNotNull())
+                .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    rt = running_totals(counts, "_v", ["_c"], by, descending=False, buckets=buckets)
+    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    fr = F.array(*[F.lit(float(f)) for f in fractions])
+    pos = F.col("fraction") * (F.col("_n") - 1)
+    wanted = (sizes.select(*by, "_n", F.explode(fr).alias("fraction"))
+                   .select(*by, "fraction", F.floor(pos).cast("long").alias("_lo"),
+                           F.least(F.floor(pos) + 1, F.col("_n") - 1).cast("long").alias("_hi"),
+                           (pos - F.floor(pos)).alias("_g")))
+    ks = wanted.select(*by, "fraction", "_g",
+                       F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("k")),
+                                         F.struct(F.lit(1).alias("side"), F.col("_hi").alias("k")))).alias("_k"))
+    ks = ks.select(*by, "fraction", "_g", F.col("_k.side").alias("_side"), F.col("_k.k").alias("_pos"))
+    cover = (F.col("_pos") >= F.col("cum__c") - F.col("_c")) & (F.col("_pos") < F.col("cum__c"))
+    if by:
+        hits = ks.join(rt.withColumnsRenamed({b: f"_r_{b}" for b in by}),
+                       [F.col(b) == F.col(f"_r_{b}") for b in by], "inner").where(cover)
+    else:
+        hits = rt.join(F.broadcast(ks), cover, "inner")
+    vals = hits.groupBy(*by, "fraction", "_g").agg(
+        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"))
+    return vals.select(*by, "fraction",
+                       (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_g")).alias("percentile"))
