@@ -32,6 +32,7 @@ from wardlens import config
 from wardlens.functions import flag, mentions, norm_id, parse_plain_decimal
 from wardlens.operators.temporal import day_number, timeline_aggregates
 from wardlens.plans.cohort import build_cohort, distinct_encounters
+from wardlens.session import checkpoint_root
 from wardlens.sources import read_clinical
 
 _FOREVER = 1 << 30  # day number standing for an open-ended stop
@@ -219,8 +220,10 @@ class ClinicalTables:
         return self._cache[name]
 
     def cohort(self) -> DataFrame:
+        """The cohort, stored once in the checkpoint folder: every feature table reads it."""
         if "_cohort" not in self._cache:
-            self._cache["_cohort"] = build_cohort(self["patients"], self["encounters"])
+            checkpoint_root(self.spark)
+            self._cache["_cohort"] = build_cohort(self["patients"], self["encounters"]).checkpoint(eager=True)
         return self._cache["_cohort"]
 
 

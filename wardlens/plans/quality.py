@@ -43,7 +43,8 @@ def cascade_delete(tables: dict, patient_ids: DataFrame, out: str) -> DataFrame:
 
     ``patient_ids`` has one column ``id`` (normalized on use). Child rows go
     when their patient is removed or their encounter is. The kept rows are
-    written unchanged as a new snapshot under ``out/<table>``; the input tables
+    written unchanged as a new snapshot under ``out/<table>.parquet`` (readable
+    by the same reader as the raw tables); the input tables
     are never touched, so the previous snapshot stays readable throughout.
     Returns rows before, removed and after per table.
     """
@@ -60,7 +61,7 @@ def cascade_delete(tables: dict, patient_ids: DataFrame, out: str) -> DataFrame:
     rows = []
     for t in CLINICAL_TABLES:
         before = tables[t].count()
-        after = materialize(kept[t], f"{out.rstrip('/')}/{t}").count()
+        after = materialize(kept[t], f"{out.rstrip('/')}/{t}.parquet").count()
         rows.append((t, before, before - after, after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint")
 

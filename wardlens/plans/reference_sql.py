@@ -139,3 +139,33 @@ SELECT c.stay_id,
              for h in (90, 120, 180, 365))},
   c.los
 FROM cohort c"""
+
+AUDIT_LABEL_ANCHOR_SQL = f"""WITH {COHORT_CTES},
+nx AS (SELECT *, lead(stay_start) OVER (PARTITION BY patient_id ORDER BY stay_start) AS next_start FROM cohort),
+lb AS (SELECT CASE WHEN date_diff('day', stay_end, next_start) <= 30 THEN 1 ELSE 0 END AS d,
+              CASE WHEN date_diff('day', stay_start, next_start) <= 30 THEN 1 ELSE 0 END AS a FROM nx)
+SELECT count(*) AS stays, sum(d)::BIGINT AS positives_from_discharge, sum(a)::BIGINT AS positives_from_admission,
+       count(*) FILTER (WHERE d <> a) AS disagreements
+FROM lb"""
+
+AUDIT_FUTURE_RECORDS_SQL = f"""WITH {FEATURE_CTES},
+unb AS (
+  SELECT c.stay_id,
+    CASE WHEN EXISTS (SELECT 1 FROM conds d WHERE d.patient_id = c.patient_id AND d.code = '44054006')
+         THEN 1 ELSE 0 END AS u_dm,
+    CASE WHEN EXISTS (SELECT 1 FROM conds d WHERE d.patient_id = c.patient_id
+                      AND d.code IN ('88805009', '84114007')) THEN 1 ELSE 0 END AS u_hf,
+    (SELECT a.v FROM a1c a WHERE a.patient_id = c.patient_id ORDER BY a.date DESC LIMIT 1) AS u_a1c
+  FROM cohort c WHERE c.stay_end IS NOT NULL
+),
+pairs AS (
+  SELECT u.stay_id, 'has_diabetes' AS feature, CAST(k.has_diabetes AS DOUBLE) AS b, CAST(u.u_dm AS DOUBLE) AS u
+  FROM unb u JOIN condition_features k USING (stay_id)
+  UNION ALL
+  SELECT u.stay_id, 'has_heart_failure', CAST(k.has_heart_failure AS DOUBLE), CAST(u.u_hf AS DOUBLE)
+  FROM unb u JOIN condition_features k USING (stay_id)
+  UNION ALL
+  SELECT u.stay_id, 'latest_a1c', CAST(k.latest_a1c AS DOUBLE), CAST(u.u_a1c AS DOUBLE)
+  FROM unb u JOIN condition_features k USING (stay_id)
+)
+SELECT stay_id, feature, b AS bounded_value, u AS unbounded_value FROM pairs WHERE b IS DISTINCT FROM u"""

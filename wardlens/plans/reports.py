@@ -19,6 +19,7 @@ from wardlens.functions import count_with_pct, ratio, risk_tier, round_half_even
 from wardlens.operators import economics as eco
 from wardlens.operators import evaluation as ev
 from wardlens.plans.features import ClinicalTables, all_feature_tables
+from wardlens.session import checkpoint_root
 
 
 def rule_score() -> F.Column:
@@ -38,7 +39,9 @@ def scored_stays(features: dict) -> DataFrame:
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
-    return scored_stays(all_feature_tables(ClinicalTables(spark, root)))
+    """The narrow score table, stored once in the checkpoint folder; every report reads it."""
+    checkpoint_root(spark)
+    return scored_stays(all_feature_tables(ClinicalTables(spark, root))).checkpoint(eager=True)
 
 
 # Builders over a score table -------------------------------------------------
