@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from concurrent.futures import ThreadPoolExecutor
 import random
 import uuid
 
@@ -351,8 +352,8 @@ def holdout_check(spark: SparkSession, root: str, out: str | None = None) -> Dat
     d = three_way_split(run.design.drop("split")).withColumn(
         "split", F.when(F.col("cohort") == "train", "train").otherwise("test"))
     model = run.fit("boosted_trees", design=d)
-    scores = model.transform(d).select("cohort", F.col(LABEL).alias("label"),
-                                       vector_to_array("probability")[1].alias("score"))
+    scores = (score_with(model, d).join(d.select("stay_id", "cohort"), "stay_id")
+              .select("cohort", F.col(LABEL).alias("label"), "score"))
     scored = scores.where(F.col("cohort") != "train")
     curve = ev.curve_metrics(ev.score_table(scored, by=["cohort"]), by=["cohort"])
     b = ev.brier(scored, by=["cohort"])
@@ -382,16 +383,17 @@ class AveragePrecisionEvaluator(Evaluator):
         return True
 
 
-def random_search(run: ModelingRun, candidates: int = 4, stages=(("maxDepth", "stepSize"), ("maxIter",)),
+def random_search(run: ModelingRun, candidates=(3, 2), stages=(("maxDepth", "stepSize"), ("maxIter",)),
                   k: int = 3, seed: int = config.SPLIT_SEED) -> DataFrame:
     """Staged random search over boosted-tree settings, scored by patient-disjoint CV average precision.
 
-    Each stage samples ``candidates`` settings of its parameters (the others
-    fixed at the best so far) and keeps the best mean fold score. Folds come
-    from ``stratified_folds``, so no patient is in two folds.
+    Each stage samples its number of ``candidates`` settings of its parameters
+    (the others fixed at the best so far) and keeps the best mean fold score.
+    Folds come from ``stratified_folds``, so no patient is in two folds; the
+    folds of one candidate are fitted concurrently as separate Spark jobs.
     """
     spark = run.spark
-    space = {"maxDepth": [2, 3, 4, 5], "stepSize": [0.05, 0.1, 0.2], "maxIter": [20, 40, 60]}
+    space = {"maxDepth": [2, 3, 4, 5], "stepSize": [0.05, 0.1, 0.2], "maxIter": [20, 40]}
     rng = random.Random(seed)
     train = run.design.where(F.col("split") == "train")
     folds = stratified_folds(train.select("stay_id", "patient_id", LABEL), k, seed).select("stay_id", "fold")
@@ -399,16 +401,18 @@ def random_search(run: ModelingRun, candidates: int = 4, stages=(("maxDepth", "s
     best = dict(GBT_PARAMS)
     results = []
     evaluator = AveragePrecisionEvaluator()
+    def fold_score(params, f):
+        fit_on = data.where(F.col("fold") != f).withColumn("split", F.lit("train"))
+        model = boosted_trees_pipeline(params).fit(fit_on)
+        return evaluator.evaluate(model.transform(data.where(F.col("fold") == f)))
+
     for stage_no, names in enumerate(stages):
         grid = list(itertools.product(*[space[n] for n in names]))
-        picks = rng.sample(grid, min(candidates, len(grid)))
+        picks = rng.sample(grid, min(candidates[stage_no], len(grid)))
         for pick in picks:
             params = dict(best, **dict(zip(names, pick)))
-            fold_scores = []
-            for f in range(k):
-                fit_on = data.where(F.col("fold") != f).withColumn("split", F.lit("train"))
-                model = boosted_trees_pipeline(params).fit(fit_on)
-                fold_scores.append(evaluator.evaluate(model.transform(data.where(F.col("fold") == f))))
+            with ThreadPoolExecutor(max_workers=k) as pool:
+                fold_scores = list(pool.map(lambda f: fold_score(params, f), range(k)))
             results.append((stage_no, json.dumps(params, sort_keys=True), sum(fold_scores) / k))
         stage_best = max((r for r in results if r[0] == stage_no), key=lambda r: r[2])
         best = json.loads(stage_best[1])

@@ -62,7 +62,9 @@ def profile_tables(spark: SparkSession, root: str) -> dict:
     """Every profile table for the raw tables under ``root``, as lazy plans."""
     t = ClinicalTables(spark, root)
     f = all_feature_tables(t)
-    mf = f["model_features"]
+    # Nine of the tables read the model-ready table: store it once.
+    mf = f["model_features"].checkpoint(eager=True)
+    f["model_features"] = mf
     return {
         "table_shapes": shapes_of(f),
         "describe_features": describe_of(mf),
