@@ -93,3 +93,28 @@ def test_cascade_delete_is_complete_and_idempotent(spark, tmp_path):
     assert first["patients"].rows_removed > 0
     second = ql.patient_cascade_delete(spark, str(tmp_path / "a"), str(tmp_path / "b"))
     assert all(r.rows_removed == 0 for r in second.collect())
+
+
+@pytest.mark.parametrize("job,name", [(pf.gender_flag_totals, "GENDER_FLAG_TOTALS"), (pf.class_balance, "CLASS_BALANCE"),
+                                      (pf.feature_missingness, "FEATURE_MISSINGNESS"),
+                                      (pf.means_by_outcome, "MEANS_BY_OUTCOME"),
+                                      (pf.target_correlation, "TARGET_CORRELATION"),
+                                      (pf.age_histogram, "AGE_HISTOGRAM")])
+def test_profile_matches_sql(spark, job, name):
+    from wardlens.plans import profile_sql as PS
+    root = data_dir("odd")
+    assert_matches_sql(job(spark, root), duck(root), getattr(PS, f"{name}_SQL"))
+
+
+def test_splits_and_audits_match_sql(spark):
+    from wardlens.plans import audits as au
+    from wardlens.plans import modeling as md
+    from wardlens.plans import profile_sql as PS
+    from wardlens.plans import reference_sql as R
+    root = data_dir("odd")
+    con = duck(root)
+    assert_matches_sql(md.patient_group_split(spark, root), con, PS.PATIENT_GROUP_SPLIT_SQL)
+    assert_matches_sql(md.audit_split_overlap(spark, root), con, PS.AUDIT_SPLIT_OVERLAP_SQL)
+    assert_matches_sql(md.feature_imputation(spark, root), con, PS.FEATURE_IMPUTATION_SQL)
+    assert_matches_sql(au.audit_label_anchor(spark, root), con, R.AUDIT_LABEL_ANCHOR_SQL)
+    assert_matches_sql(au.audit_future_records(spark, root), con, R.AUDIT_FUTURE_RECORDS_SQL)

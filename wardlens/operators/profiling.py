@@ -161,18 +161,27 @@ def target_correlation(df: DataFrame, label: str, cols) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols) -> DataFrame:
-    """Pearson correlation of every ordered pair of columns, each over its complete rows."""
+    """Pearson correlation of every ordered pair of columns, each over its complete rows.
+
+    Each row is expanded to one (pair, x, y) row per pair where both values are
+    present; a grouped aggregate with partial aggregation then reduces them, so
+    the expansion is never materialized and four aggregates cover every pair.
+    """
+    spark = df.sparkSession
     pairs = list(combinations_with_replacement(range(len(cols)), 2))
     d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    row = d.agg(*[pearson(F.col(cols[i]), F.col(cols[j])).alias(f"_p{i}_{j}") for i, j in pairs])
-    cells = []
-    for i, j in pairs:
-        cells.append(F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"),
-                              F.col(f"_p{i}_{j}").alias("correlation")))
-        if i != j:
-            cells.append(F.struct(F.lit(cols[j]).alias("feature_a"), F.lit(cols[i]).alias("feature_b"),
-                                  F.col(f"_p{i}_{j}").alias("correlation")))
-    return row.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+    cells = F.array(*[F.struct(F.lit(k).alias("pair"), F.col(cols[i]).alias("x"), F.col(cols[j]).alias("y"))
+                      for k, (i, j) in enumerate(pairs)])
+    long = (d.select(F.explode(cells).alias("c")).select("c.*")
+             .where(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = long.groupBy("pair").agg(pearson(F.col("x"), F.col("y")).alias("correlation"))
+    names = spark.createDataFrame(
+        [(k, cols[i], cols[j]) for k, (i, j) in enumerate(pairs)]
+        + [(k, cols[j], cols[i]) for k, (i, j) in enumerate(pairs) if i != j],
+        "pair int, feature_a string, feature_b string")
+    # The pair list is a fixed literal of len(cols)^2 rows.
+    return (F.broadcast(names).join(stats, "pair", "left")
+            .select("feature_a", "feature_b", "correlation"))
 
 
 def approx_quantiles(df: DataFrame, cols, fractions, accuracy: int = 10000) -> DataFrame:

@@ -31,6 +31,11 @@ def _features(spark, root):
     return all_feature_tables(ClinicalTables(spark, root))
 
 
+def _stored_model_features(spark, root) -> DataFrame:
+    """The model-ready table stored once, for profiles that read it in several passes."""
+    return _features(spark, root)["model_features"].checkpoint(eager=True)
+
+
 def describe_of(mf: DataFrame) -> DataFrame:
     numeric = [c for c in mf.columns if c not in ("stay_id", "patient_id")]
     return pr.describe(mf, numeric=numeric, text=["stay_id", "patient_id"])
@@ -82,7 +87,7 @@ def profile_tables(spark: SparkSession, root: str) -> dict:
 
 def describe_features(spark: SparkSession, root: str) -> DataFrame:
     """Job: summary statistics for every column of the model-ready table."""
-    return describe_of(_features(spark, root)["model_features"])
+    return describe_of(_stored_model_features(spark, root))
 
 
 def feature_missingness(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +97,7 @@ def feature_missingness(spark: SparkSession, root: str) -> DataFrame:
 
 def age_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Job: thirty equal-width bins of age at discharge, empty bins kept."""
-    return pr.histogram(_features(spark, root)["model_features"], "age", 30)
+    return pr.histogram(_stored_model_features(spark, root), "age", 30)
 
 
 def gender_flag_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +107,9 @@ def gender_flag_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Job: box-plot statistics by readmission outcome."""
-    return box_stats_of(_features(spark, root))
+    f = _features(spark, root)
+    f["model_features"] = f["model_features"].checkpoint(eager=True)
+    return box_stats_of(f)
 
 
 def means_by_outcome(spark: SparkSession, root: str) -> DataFrame:
