@@ -128,3 +128,69 @@ def test_partition_count_does_not_change_results(spark):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_records_after_discharge_never_change_that_stay(spark):
+    """Made-up records dated after each patient's last discharge leave those stays' inputs unchanged."""
+    from pyspark.sql import functions as F
+
+    root = data_dir("odd")
+    t = fe.ClinicalTables(spark, root)
+    before = fe.all_feature_tables(t)["model_features"]
+    cohort = t.cohort()
+    last = (cohort.where(F.col("stay_end").isNotNull()).groupBy("patient_id")
+            .agg(F.max("stay_end").alias("z")))
+    later = last.select(F.col("patient_id"), F.date_add("z", 1).alias("day"))
+
+    def extra(name, **cols):
+        schema = RAW_SCHEMAS[name]
+        exprs = []
+        for f in schema.fields:
+            v = cols.get(f.name)
+            exprs.append((v if v is not None else F.lit(None)).cast(f.dataType).alias(f.name))
+        return later.select(*exprs)
+
+    plus = {
+        "conditions": t["conditions"].unionByName(extra(
+            "conditions", start_date=F.col("day"), patient_id=F.col("patient_id"), code=F.lit("44054006"),
+            description=F.lit("Late disorder"))),
+        "medications": t["medications"].unionByName(extra(
+            "medications", start_date=F.col("day"), patient_id=F.col("patient_id"), code=F.lit("1"))),
+        "observations": t["observations"].unionByName(extra(
+            "observations", date=F.col("day"), patient_id=F.col("patient_id"), code=F.lit("4548-4"),
+            value=F.lit("99.9"), type=F.lit("numeric"))),
+        "careplans": t["careplans"].unionByName(extra(
+            "careplans", id=F.concat(F.lit("late-"), F.col("patient_id")), start_date=F.col("day"),
+            patient_id=F.col("patient_id"), description=F.lit("late plan"))),
+        "encounters": t["encounters"].unionByName(extra(
+            "encounters", id=F.concat(F.lit("late-"), F.col("patient_id")), start_date=F.col("day"),
+            stop_date=F.col("day"), patient_id=F.col("patient_id"), encounter_class=F.lit("emergency"))),
+    }
+    t2 = fe.ClinicalTables(spark, root)
+    t2._cache.update(plus)
+    after = fe.all_feature_tables(t2)["model_features"]
+    last_ids = cohort.join(last, (cohort.patient_id == last.patient_id) & (cohort.stay_end == last.z), "left_semi")
+    a = before.join(last_ids.select("stay_id"), "stay_id", "left_semi")
+    b = after.join(last_ids.select("stay_id"), "stay_id", "left_semi")
+    assert a.count() > 0
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_merging_is_idempotent_and_conserves_cost(spark):
+    from pyspark.sql import functions as F
+
+    from wardlens.operators.intervals import merge_intervals
+    from wardlens.plans.cohort import distinct_encounters
+
+    root = data_dir("odd")
+    t = fe.ClinicalTables(spark, root)
+    visits = distinct_encounters(t["encounters"], "inpatient", ("start_date", "stop_date", "total_claim_cost"))
+    stays = merge_intervals(visits, "patient_id", "start_date", "stop_date", sums=("total_claim_cost",))
+    again = merge_intervals(stays.withColumnRenamed("island_start", "start_date")
+                                 .withColumnRenamed("island_end", "stop_date"),
+                            "patient_id", "start_date", "stop_date", sums=("total_claim_cost",))
+    assert sorted(map(tuple, stays.collect())) == sorted(map(tuple, again.collect()))
+    def total(d):
+        return d.agg(F.sum("total_claim_cost")).first()[0]
+
+    assert total(stays) == total(visits)

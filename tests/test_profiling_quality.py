@@ -80,7 +80,8 @@ def test_class_balance_and_shapes(spark, mf_pdf):
                                      (ql.orphan_references, QS.ORPHAN_REFERENCES_SQL),
                                      (ql.lab_value_violations, QS.LAB_VALUE_VIOLATIONS_SQL),
                                      (ov.readmission_overview, RS.READMISSION_OVERVIEW_SQL),
-                                     (ov.avg_monthly_admissions, RS.AVG_MONTHLY_ADMISSIONS_SQL)])
+                                     (ov.avg_monthly_admissions, RS.AVG_MONTHLY_ADMISSIONS_SQL),
+                                     (ov.readmission_by_age_band, RS.READMISSION_BY_AGE_BAND_SQL)])
 def test_quality_and_overview_match_sql(spark, job, sql):
     root = data_dir("odd")
     assert_matches_sql(job(spark, root), duck(root), sql)

@@ -33,7 +33,7 @@ def clean_scores(scored: DataFrame, y: str, p: str) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: bool = True,
-                   buckets: int = 256) -> DataFrame:
+                   buckets: int = 256, keep_bucket: bool = False) -> DataFrame:
     """Add ``cum_<m>`` = sum of ``m`` over rows of the group ordered at or before this one.
 
     ``df`` must hold one row per (group, order value). The order column is cut
@@ -58,7 +58,7 @@ def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: b
                             *[F.coalesce(F.sum(f"_tot_{m}").over(w_off), F.lit(0)).alias(f"_off_{m}")
                               for m in measures])
     out = inner.join(offsets, [*by, "_bucket"], "inner")
-    return out.select(*df.columns,
+    return out.select(*df.columns, *(["_bucket"] if keep_bucket else []),
                       *[(F.col(f"_off_{m}") + F.col(f"_in_{m}")).alias(f"cum_{m}") for m in measures])
 
 
@@ -160,7 +160,8 @@ def pr_curve(table: DataFrame, by=()) -> DataFrame:
     precision = (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision")
     if by:
         totals = table.groupBy(*by).agg(F.sum("positives").alias("_P"))
-        pts = table.join(totals, by).select(*by, F.col("score").alias("threshold"), precision,
+        # One row per group (a model or a cohort): broadcast, so no group is shuffled to one task.
+        pts = table.join(F.broadcast(totals), by).select(*by, F.col("score").alias("threshold"), precision,
                                             ratio("tp", "_P").alias("recall"))
         closing = totals.select(*by, F.lit(None).cast("double").alias("threshold"),
                                 F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
@@ -229,34 +230,40 @@ def exact_percentiles(df: DataFrame, value: str, fractions, by=(), buckets: int
 
     The percentile at fraction f is the value at 0-based position f*(n-1) of the
     group's sorted non-null values, interpolated between its neighbours. Values
-    are reduced to (value, count) pairs, their running counts are taken with
-    ``running_totals`` (no single task sees a whole group), and each wanted
-    position is looked up as the value whose count range covers it.
+    are reduced to (value, count) pairs and their running counts taken with
+    ``running_totals``; each wanted position is first placed in its bucket (a
+    join of two tables of at most a few hundred rows per group) and then looked
+    up inside that bucket only, so no task ever holds a whole group.
     Returns ``by..., fraction, percentile``; groups without values give no rows.
     """
-    by = list(by)
+    whole = not by
+    by = list(by) or ["_all"]
+    if whole:
+        df = df.withColumn("_all", F.lit(0))
     counts = (df.where(F.col(value).isNotNull())
                 .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    rt = running_totals(counts, "_v", ["_c"], by, descending=False, buckets=buckets)
-    sizes = counts.groupBy(*by).agg(F.sum("_c").alias("_n"))
+    rt = running_totals(counts, "_v", ["_c"], by, descending=False, buckets=buckets, keep_bucket=True)
+    ranges = rt.groupBy(*by, "_bucket").agg(F.min(F.col("cum__c") - F.col("_c")).alias("_from"),
+                                            F.max("cum__c").alias("_to"))
+    sizes = ranges.groupBy(*by).agg(F.max("_to").alias("_n"))
     fr = F.array(*[F.lit(float(f)) for f in fractions])
     pos = F.col("fraction") * (F.col("_n") - 1)
     wanted = (sizes.select(*by, "_n", F.explode(fr).alias("fraction"))
-                   .select(*by, "fraction", F.floor(pos).cast("long").alias("_lo"),
-                           F.least(F.floor(pos) + 1, F.col("_n") - 1).cast("long").alias("_hi"),
-                           (pos - F.floor(pos)).alias("_g")))
-    ks = wanted.select(*by, "fraction", "_g",
-                       F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("_lo").alias("k")),
-                                         F.struct(F.lit(1).alias("side"), F.col("_hi").alias("k")))).alias("_k"))
-    ks = ks.select(*by, "fraction", "_g", F.col("_k.side").alias("_side"), F.col("_k.k").alias("_pos"))
+                   .select(*by, "fraction", (pos - F.floor(pos)).alias("_g"),
+                           F.explode(F.array(
+                               F.struct(F.lit(0).alias("side"), F.floor(pos).cast("long").alias("k")),
+                               F.struct(F.lit(1).alias("side"),
+                                        F.least(F.floor(pos) + 1, F.col("_n") - 1).cast("long").alias("k"))
+                           )).alias("_k"))
+                   .select(*by, "fraction", "_g", F.col("_k.side").alias("_side"), F.col("_k.k").alias("_pos")))
+    in_range = (F.col("_pos") >= F.col("_from")) & (F.col("_pos") < F.col("_to"))
+    placed = wanted.join(ranges, by, "inner").where(in_range).select(*by, "_bucket", "fraction", "_g", "_side", "_pos")
     cover = (F.col("_pos") >= F.col("cum__c") - F.col("_c")) & (F.col("_pos") < F.col("cum__c"))
-    if by:
-        hits = ks.join(rt.withColumnsRenamed({b: f"_r_{b}" for b in by}),
-                       [F.col(b) == F.col(f"_r_{b}") for b in by], "inner").where(cover)
-    else:
-        hits = rt.join(F.broadcast(ks), cover, "inner")
+    # At most 2 * len(fractions) positions per group: a bounded table to broadcast.
+    hits = rt.join(F.broadcast(placed), [*by, "_bucket"], "inner").where(cover)
     vals = hits.groupBy(*by, "fraction", "_g").agg(
         F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_vlo"),
         F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_vhi"))
-    return vals.select(*by, "fraction",
-                       (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_g")).alias("percentile"))
+    out = vals.select(*by, "fraction",
+                      (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_g")).alias("percentile"))
+    return out.drop("_all") if whole else out

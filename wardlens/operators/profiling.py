@@ -63,7 +63,8 @@ def describe(df: DataFrame, numeric=(), text=()) -> DataFrame:
         freq = lt.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         per = freq.groupBy("column_name").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("distinct"),
                                               F.max("n").alias("mode_count"))
-        mode = (freq.join(per.select("column_name", "mode_count"), "column_name")
+        # One row per column in ``per``: broadcast it rather than shuffle each column's values together.
+        mode = (freq.join(F.broadcast(per.select("column_name", "mode_count")), "column_name")
                     .where(F.col("n") == F.col("mode_count"))
                     .groupBy("column_name").agg(F.min("value").alias("mode")))
         names = spark.createDataFrame([(c,) for c in text], "column_name string")
@@ -134,8 +135,8 @@ def box_stats(df: DataFrame, by: str, cols) -> DataFrame:
     qs = qs.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    # One row of fences per (feature, outcome): a bounded table.
-    j = lv.join(qs, ["feature", by])
+    # One row of fences per (feature, outcome): a bounded table, broadcast.
+    j = lv.join(F.broadcast(qs), ["feature", by])
     return j.groupBy("feature", by, "q1", "median", "q3", "iqr").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("value") >= lo_f, F.col("value"))).alias("lower_whisker"),

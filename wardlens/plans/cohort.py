@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlens import config
 from wardlens.functions import age_at, days_between, flag, norm_id, stable_id
 from wardlens.operators.intervals import merge_intervals
-from wardlens.sources import read_clinical
+from wardlens.sources import materialize, read_clinical
 
 COHORT_COLUMNS = ["stay_id", "gender_male", "gender_female", "age", "patient_id", "stay_start", "stay_end",
                   "days_til_next_admission", "total_stay_cost", "los", "readmit_30d"]
@@ -57,6 +57,10 @@ def build_cohort(patients: DataFrame, encounters: DataFrame, readmit_days: int =
                 flag(F.col("days_til_next_admission") <= readmit_days).alias("readmit_30d")))
 
 
-def readmission_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """Job: the cohort from the raw patients and encounters tables under ``root``."""
-    return build_cohort(read_clinical(spark, root, "patients"), read_clinical(spark, root, "encounters"))
+def readmission_cohort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Job: the cohort from the raw patients and encounters tables under ``root``.
+
+    With ``out`` the cohort is written there (overwrite) and read back.
+    """
+    cohort = build_cohort(read_clinical(spark, root, "patients"), read_clinical(spark, root, "encounters"))
+    return materialize(cohort, out) if out else cohort

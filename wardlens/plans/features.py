@@ -33,7 +33,7 @@ from wardlens.functions import flag, mentions, norm_id, parse_plain_decimal
 from wardlens.operators.temporal import day_number, timeline_aggregates
 from wardlens.plans.cohort import build_cohort, distinct_encounters
 from wardlens.session import checkpoint_root
-from wardlens.sources import read_clinical
+from wardlens.sources import materialize, read_clinical
 
 _FOREVER = 1 << 30  # day number standing for an open-ended stop
 
@@ -254,7 +254,10 @@ def build_model_features_fused(cohort: DataFrame, encounters: DataFrame, carepla
     w = Window.partitionBy("patient_id").orderBy("d")
     back = w.rangeBetween(-lookback_days, -1)
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
-    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0))
+
+    def total(c):
+        return F.coalesce(F.sum(c).over(upto), F.lit(0))
+
     swept = timeline.select(
         "stay_id", "patient_id", "d", "age", "los", "readmit_30d", "_is_a", "_is_z", "_cp_stop",
         F.coalesce(F.sum("_stay").over(back), F.lit(0)).alias("_prior"),
@@ -269,7 +272,10 @@ def build_model_features_fused(cohort: DataFrame, encounters: DataFrame, carepla
     cp_flag = F.when(F.col("_cp_stop").isNotNull() & owner.z.isNotNull() & (F.col("d") <= owner.z)
                      & (F.col("_cp_stop") > owner.z), 1)
     per_stay = Window.partitionBy("patient_id", "stay_id")
-    at_z = lambda c: F.max(F.when(F.col("_is_z") == 1, F.col(c))).over(per_stay)
+
+    def at_z(c):
+        return F.max(F.when(F.col("_is_z") == 1, F.col(c))).over(per_stay)
+
     combined = swept.select(
         "*", F.max(cp_flag).over(Window.partitionBy("patient_id", owner.a)).alias("_cp"),
         at_z("_active_c").alias("_z_active_c"), at_z("_dm_n").alias("_z_dm"), at_z("_hf_n").alias("_z_hf"),
@@ -322,30 +328,35 @@ def all_feature_tables(t: ClinicalTables) -> dict:
                                                          t["medications"], t["observations"])}
 
 
-def utilization_features(spark: SparkSession, root: str) -> DataFrame:
+def utilization_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: utilization features per stay from the raw tables under ``root``."""
     t = ClinicalTables(spark, root)
-    return build_utilization(t.cohort(), t["encounters"], t["careplans"])
+    return _stored(build_utilization(t.cohort(), t["encounters"], t["careplans"]), out)
 
 
-def condition_features(spark: SparkSession, root: str) -> DataFrame:
+def condition_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: condition features per stay from the raw tables under ``root``."""
     t = ClinicalTables(spark, root)
-    return build_conditions(t.cohort(), t["conditions"], t["observations"])
+    return _stored(build_conditions(t.cohort(), t["conditions"], t["observations"]), out)
 
 
-def medication_features(spark: SparkSession, root: str) -> DataFrame:
+def medication_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: medication features per stay from the raw tables under ``root``."""
     t = ClinicalTables(spark, root)
-    return build_medications(t.cohort(), t["medications"])
+    return _stored(build_medications(t.cohort(), t["medications"]), out)
 
 
-def utilization_horizons(spark: SparkSession, root: str) -> DataFrame:
+def utilization_horizons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: look-back counts over several horizons per stay."""
     t = ClinicalTables(spark, root)
-    return build_horizons(t.cohort(), t["encounters"])
+    return _stored(build_horizons(t.cohort(), t["encounters"]), out)
 
 
-def model_features(spark: SparkSession, root: str) -> DataFrame:
+def model_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: the 16-column model-ready table from the raw tables under ``root``."""
-    return all_feature_tables(ClinicalTables(spark, root))["model_features"]
+    return _stored(all_feature_tables(ClinicalTables(spark, root))["model_features"], out)
+
+
+def _stored(df: DataFrame, out: str | None) -> DataFrame:
+    """``df`` written to ``out`` (overwrite) and read back when a folder is given."""
+    return materialize(df, out) if out else df

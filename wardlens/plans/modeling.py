@@ -286,7 +286,17 @@ def compare_models(spark: SparkSession, root: str, out: str | None = None) -> Da
 def feature_imputation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: train medians per raw feature and how many rows each fills."""
     run = ModelingRun(spark, root, out)
-    return imputation_report(run.design, train_medians(run.design))
+    medians = train_medians(run.design)
+    values = {r["feature"]: r["train_median"] for r in medians.collect()}
+    # Both sides get the train medians (linear model) and, separately, the -1 sentinel (tree models).
+    filled = run.design.select("stay_id", "patient_id", LABEL, "split",
+                               *[F.coalesce(F.col(c), F.lit(values.get(c))).alias(c) if values.get(c) is not None
+                                 else F.col(c) for c in RAW_FEATURES], *AGE_DUMMIES)
+    sentinel = run.design.select("stay_id", "patient_id", LABEL, "split",
+                                 *[F.coalesce(F.col(c), F.lit(SENTINEL)).alias(c) for c in INPUTS])
+    materialize(filled, f"{run.out}/inputs_median_imputed")
+    materialize(sentinel, f"{run.out}/inputs_sentinel_imputed")
+    return imputation_report(run.design, medians)
 
 
 def patient_group_split(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.functions import ratio
+from wardlens.functions import age_band, ratio
 from wardlens.plans.features import ClinicalTables, build_utilization
 
 
@@ -53,3 +53,19 @@ def avg_monthly_admissions(spark: SparkSession, root: str) -> DataFrame:
 def avg_monthly_admissions_by_years(spark: SparkSession, root: str) -> DataFrame:
     """Job: stays discharged in 2021 to 2025 per month of that range."""
     return avg_monthly_admissions_by_years_of(ClinicalTables(spark, root).cohort())
+
+
+def readmission_by_age_band_of(cohort: DataFrame) -> DataFrame:
+    """Per age band at discharge (null band for unknown or out-of-range ages): stays, readmissions, rate,
+    mean length of stay and mean stay cost."""
+    readm = F.count_if(F.col("readmit_30d") == 1)
+    return cohort.groupBy(age_band("age").alias("age_band")).agg(
+        F.count(F.lit(1)).alias("stays"), readm.alias("readmissions"),
+        ratio(readm, F.count(F.lit(1))).alias("readmission_rate"),
+        F.avg(F.col("los").cast("double")).alias("mean_los"),
+        F.avg(F.col("total_stay_cost").cast("double")).alias("mean_stay_cost"))
+
+
+def readmission_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """Job: readmission rate, length of stay and cost per age band, the bands the models use."""
+    return readmission_by_age_band_of(ClinicalTables(spark, root).cohort())

@@ -178,3 +178,13 @@ FROM cohort"""
 AVG_MONTHLY_ADMISSIONS_BY_YEARS_SQL = f"""WITH {COHORT_CTES}
 SELECT 2021 AS start_year, 2025 AS end_year, count(*) AS admissions, count(*) / 60.0 AS avg_monthly_admissions
 FROM cohort WHERE year(stay_end) BETWEEN 2021 AND 2025"""
+
+READMISSION_BY_AGE_BAND_SQL = f"""WITH {COHORT_CTES}
+SELECT CASE WHEN age >= 0 AND age <= 12 THEN '0-12' WHEN age > 12 AND age <= 19 THEN '13-19'
+            WHEN age > 19 AND age <= 29 THEN '20-29' WHEN age > 29 AND age <= 39 THEN '30-39'
+            WHEN age > 39 AND age <= 49 THEN '40-49' WHEN age > 49 AND age <= 59 THEN '50-59'
+            WHEN age > 59 AND age <= 69 THEN '60-69' WHEN age > 69 AND age <= 120 THEN '70+' END AS age_band,
+       count(*) AS stays, count(*) FILTER (WHERE readmit_30d = 1) AS readmissions,
+       count(*) FILTER (WHERE readmit_30d = 1) * 1.0 / count(*) AS readmission_rate,
+       avg(CAST(los AS DOUBLE)) AS mean_los, avg(CAST(total_stay_cost AS DOUBLE)) AS mean_stay_cost
+FROM cohort GROUP BY 1"""

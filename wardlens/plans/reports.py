@@ -77,7 +77,10 @@ def summary_metrics_of(scored: DataFrame, threshold: int = 10) -> DataFrame:
 def threshold_report_of(scored: DataFrame, grid=config.REPORT_GRID) -> DataFrame:
     """Display table: rounded rates with undefined ones as 0, false positives as 'n (x.x%)'."""
     c = ev.with_rates(ev.grid_counts(scored, grid))
-    z = lambda col: round_half_even(F.coalesce(F.col(col), F.lit(0.0)), 2)
+
+    def z(col):
+        return round_half_even(F.coalesce(F.col(col), F.lit(0.0)), 2)
+
     return c.select("threshold", z("precision").alias("precision"), z("recall").alias("recall"),
                     z("f1").alias("f1"), (F.col("true_positive") + F.col("false_negative")).alias("support"),
                     count_with_pct("false_positive", "n").alias("false_pos"))
