@@ -25,38 +25,39 @@ def duck(root: str, tables=CLINICAL) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places):
+def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        # Compare to ``places`` significant digits, so large sums are not held
-        # to more precision than a double carries.
-        return float(f"{v:.{places}g}")
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, datetime.datetime):
         return v.date() if v.time() == datetime.time() else v
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
-def normalize_rows(rows, places=9):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+def normalize_rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
-def assert_same_rows(spark_df, expected_rows, places=9):
-    got = normalize_rows([tuple(r) for r in spark_df.collect()], places)
-    exp = normalize_rows(expected_rows, places)
+def _same(a, b, rel):
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, float(b), rel_tol=rel, abs_tol=1e-12)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(float(a), b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same_rows(spark_df, expected_rows, rel=1e-9):
+    got = normalize_rows([tuple(r) for r in spark_df.collect()])
+    exp = normalize_rows(expected_rows)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     for g, e in zip(got, exp):
-        assert g == e, f"\n got {g}\n exp {e}"
+        assert len(g) == len(e) and all(_same(a, b, rel) for a, b in zip(g, e)), f"\n got {g}\n exp {e}"
 
 
-def assert_matches_sql(spark_df, con, sql, places=9):
-    assert_same_rows(spark_df, con.execute(sql).fetchall(), places)
+def assert_matches_sql(spark_df, con, sql, rel=1e-9):
+    assert_same_rows(spark_df, con.execute(sql).fetchall(), rel)

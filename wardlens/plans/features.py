@@ -221,9 +221,8 @@ def build_model_features_fused(cohort: DataFrame, encounters: DataFrame, carepla
     costs one shuffle of the pre-aggregated events instead of a shuffle per
     domain plus three joins. Values equal those of ``build_model_features``.
     """
-    stays = cohort.select(
-            "stay_id", "patient_id", "age", "los", "readmit_30d", "days_til_next_admission",
-            day_number("stay_start").alias("d"), day_number("stay_end").alias("zd"))
+    stays = cohort.select("stay_id", "patient_id", "age", "los", "readmit_30d", "days_til_next_admission",
+                          day_number("stay_start").alias("d"), day_number("stay_end").alias("zd"))
     admit = stays.select(
         "stay_id", "patient_id", "d", "age", "los", "readmit_30d",
         F.lit(1).alias("_stay"), F.lit(1).alias("_is_a"),
