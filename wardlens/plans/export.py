@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.plans.features import all_feature_tables, ClinicalTables
+from wardlens.plans.features import ClinicalTables, all_feature_tables, build_model_features
 from wardlens.plans.ingest import INGEST_ORDER, ingest
 from wardlens.session import work_dir
 from wardlens.sources import export_snapshot, is_complete, materialize, read_clinical, read_snapshot
@@ -60,6 +60,9 @@ def run_model_features(spark: SparkSession, root: str, out: str, year: int, mont
     written = {}
     for name in FEATURE_TABLES:
         path = f"{out}/features/{name}"
+        if name == "model_features":
+            # Assembled from the domain tables already written, instead of sweeping again.
+            plans[name] = build_model_features(*(written[n] for n in FEATURE_TABLES[:4]))
         if not is_complete(spark, path):
             materialize(plans[name], path)
         written[name] = spark.read.parquet(path)

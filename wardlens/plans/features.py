@@ -32,7 +32,6 @@ from wardlens import config
 from wardlens.functions import flag, mentions, norm_id, parse_plain_decimal
 from wardlens.operators.temporal import day_number, timeline_aggregates
 from wardlens.plans.cohort import build_cohort, distinct_encounters
-from wardlens.session import checkpoint_root
 from wardlens.sources import materialize, read_clinical
 
 _FOREVER = 1 << 30  # day number standing for an open-ended stop
@@ -198,6 +197,12 @@ def build_model_features(cohort: DataFrame, utilization: DataFrame, conditions:
                          medications: DataFrame) -> DataFrame:
     """The model-ready table: an allow-list of columns, one row per stay.
 
+    The domain tables are narrow (one row per stay), so assembling them costs
+    shuffles of stay-sized data only; each event table was already shuffled
+    once, pre-aggregated, by its own sweep. Measured locally this beats one
+    combined sweep of all event kinds, whose single window stage does all the
+    sorting.
+
     ``days_til_next_admission`` and ``cost_of_readmission`` reveal the label and
     are never selected.
     """
@@ -208,94 +213,6 @@ def build_model_features(cohort: DataFrame, utilization: DataFrame, conditions:
     return joined.select(*MODEL_FEATURE_COLUMNS)
 
 
-def build_model_features_fused(cohort: DataFrame, encounters: DataFrame, careplans: DataFrame,
-                               conditions: DataFrame, medications: DataFrame, observations: DataFrame,
-                               lookback_days: int = config.LOOKBACK_DAYS) -> DataFrame:
-    """The model-ready table from one per-patient sweep, without joining domain tables.
-
-    Each stay puts two rows on its patient's timeline, one on admission day A
-    (utilization features) and one on discharge day Z (conditions, medications,
-    A1c); all event kinds are reduced together to one row per patient and day.
-    The windows share one partitioning by patient, and the two rows of a stay
-    are combined by a window over the same partitioning, so the whole table
-    costs one shuffle of the pre-aggregated events instead of a shuffle per
-    domain plus three joins. Values equal those of ``build_model_features``.
-    """
-    stays = cohort.select("stay_id", "patient_id", "age", "los", "readmit_30d", "days_til_next_admission",
-                          day_number("stay_start").alias("d"), day_number("stay_end").alias("zd"))
-    admit = stays.select(
-        "stay_id", "patient_id", "d", "age", "los", "readmit_30d",
-        F.lit(1).alias("_stay"), F.lit(1).alias("_is_a"),
-        F.struct(F.col("d"), F.col("days_til_next_admission").alias("v")).alias("_prev"),
-        F.struct(F.col("d").alias("a"), F.col("zd").alias("z")).alias("_own"))
-    discharge = stays.where(F.col("zd").isNotNull()).select(
-        "stay_id", "patient_id", F.col("zd").alias("d"), F.lit(1).alias("_is_z"))
-    plans = (careplans.where(mentions("description", config.PLAN_WORD) & F.col("start_date").isNotNull()
-                             & F.col("patient_id").isNotNull())
-                      .select(norm_id("patient_id").alias("patient_id"), day_number("start_date").alias("d"),
-                              F.coalesce(day_number("stop_date"), F.lit(_FOREVER)).alias("_cp_stop")))
-    m = (medications.where(F.col("code").isNotNull() & F.col("start_date").isNotNull()
-                           & F.col("patient_id").isNotNull())
-         .select(norm_id("patient_id").alias("patient_id"), day_number("start_date").alias("s"),
-                 day_number("stop_date").alias("e")))
-    med_opens = m.select("patient_id", F.col("s").alias("d"), F.lit(1).alias("_mopen"))
-    med_closes = m.where(F.col("e").isNotNull()).select("patient_id", F.greatest("s", "e").alias("d"),
-                                                        F.lit(1).alias("_mclose"))
-    events = condition_events(conditions)
-    for part in (med_opens, med_closes, a1c_readings(observations), plans):
-        events = events.unionByName(part, allowMissingColumns=True)
-    daily = events.groupBy("patient_id", "d").agg(
-        *[F.sum(c).alias(c) for c in ("_open", "_close", "_dm", "_hf", "_mopen", "_mclose")],
-        F.max("_a1c").alias("_a1c"), F.max("_cp_stop").alias("_cp_stop"))
-    timeline = (admit.unionByName(discharge, allowMissingColumns=True)
-                     .unionByName(daily, allowMissingColumns=True)
-                     .unionByName(emergency_visits_daily(encounters), allowMissingColumns=True))
-    w = Window.partitionBy("patient_id").orderBy("d")
-    back = w.rangeBetween(-lookback_days, -1)
-    upto = w.rangeBetween(Window.unboundedPreceding, 0)
-
-    def total(c):
-        return F.coalesce(F.sum(c).over(upto), F.lit(0))
-
-    swept = timeline.select(
-        "stay_id", "patient_id", "d", "age", "los", "readmit_30d", "_is_a", "_is_z", "_cp_stop",
-        F.coalesce(F.sum("_stay").over(back), F.lit(0)).alias("_prior"),
-        F.coalesce(F.sum("_ed").over(back), F.lit(0)).alias("_edv"),
-        F.max("_prev").over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_stay"),
-        F.max("_own").over(upto).alias("_owner"),
-        (total("_open") - total("_close")).alias("_active_c"),
-        total("_dm").alias("_dm_n"), total("_hf").alias("_hf_n"),
-        (total("_mopen") - total("_mclose")).alias("_active_m"),
-        F.max("_a1c").over(upto).alias("_latest"))
-    owner = F.col("_owner")
-    cp_flag = F.when(F.col("_cp_stop").isNotNull() & owner.z.isNotNull() & (F.col("d") <= owner.z)
-                     & (F.col("_cp_stop") > owner.z), 1)
-    per_stay = Window.partitionBy("patient_id", "stay_id")
-
-    def at_z(c):
-        return F.max(F.when(F.col("_is_z") == 1, F.col(c))).over(per_stay)
-
-    combined = swept.select(
-        "*", F.max(cp_flag).over(Window.partitionBy("patient_id", owner.a)).alias("_cp"),
-        at_z("_active_c").alias("_z_active_c"), at_z("_dm_n").alias("_z_dm"), at_z("_hf_n").alias("_z_hf"),
-        at_z("_active_m").alias("_z_active_m"), at_z("_latest").alias("_z_latest"))
-    prev_gap = F.col("_prev_stay").v
-    latest = F.col("_z_latest").v.cast("decimal(18,6)")
-    return (combined.where(F.col("_is_a") == 1)
-            .select("stay_id", "patient_id", "age",
-                    F.col("_prior").cast("bigint").alias("prior_admissions_180d"),
-                    F.col("_edv").cast("bigint").alias("ed_visits_180d"),
-                    prev_gap.cast("int").alias("days_since_last_admit"),
-                    flag(prev_gap.isNotNull()).alias("had_prior_admission"), "los",
-                    F.coalesce(F.col("_cp"), F.lit(0)).cast("int").alias("has_post_discharge_careplan"),
-                    F.coalesce(F.col("_z_active_c"), F.lit(0)).cast("bigint").alias("active_conditions"),
-                    flag(F.col("_z_dm") > 0).alias("has_diabetes"),
-                    flag(F.col("_z_hf") > 0).alias("has_heart_failure"),
-                    latest.alias("latest_a1c"), flag(latest.isNotNull()).alias("has_recent_a1c"),
-                    F.coalesce(F.col("_z_active_m"), F.lit(0)).cast("bigint").alias("active_medications"),
-                    "readmit_30d"))
-
-
 class ClinicalTables:
     """The six raw tables of one folder, read lazily once each."""
 
@@ -308,10 +225,14 @@ class ClinicalTables:
         return self._cache[name]
 
     def cohort(self) -> DataFrame:
-        """The cohort, stored once in the checkpoint folder: every feature table reads it."""
+        """The cohort plan, shared by every feature table of this folder.
+
+        It is not stored: within one query adaptive execution reuses its
+        identical shuffle stages, and storing it first would serialize work
+        that otherwise overlaps with the event aggregations.
+        """
         if "_cohort" not in self._cache:
-            checkpoint_root(self.spark)
-            self._cache["_cohort"] = build_cohort(self["patients"], self["encounters"]).checkpoint(eager=True)
+            self._cache["_cohort"] = build_cohort(self["patients"], self["encounters"])
         return self._cache["_cohort"]
 
 
@@ -322,9 +243,14 @@ def all_feature_tables(t: ClinicalTables) -> dict:
     cond = build_conditions(cohort, t["conditions"], t["observations"])
     meds = build_medications(cohort, t["medications"])
     return {"cohort": cohort, "utilization_features": util, "condition_features": cond,
-            "medication_features": meds,
-            "model_features": build_model_features_fused(cohort, t["encounters"], t["careplans"], t["conditions"],
-                                                         t["medications"], t["observations"])}
+            "medication_features": meds, "model_features": build_model_features(cohort, util, cond, meds)}
+
+
+def dated_model_features(t: "ClinicalTables") -> DataFrame:
+    """The model-ready table plus ``year``, the calendar year of admission."""
+    f = all_feature_tables(t)
+    years = f["cohort"].select("stay_id", F.year("stay_start").alias("year"))
+    return f["model_features"].join(years, "stay_id", "left")
 
 
 def utilization_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from wardlens import config
 from wardlens.functions import count_with_pct, ratio, risk_tier, round_half_even
 from wardlens.operators import economics as eco
 from wardlens.operators import evaluation as ev
-from wardlens.plans.features import ClinicalTables, all_feature_tables
+from wardlens.plans.features import ClinicalTables, dated_model_features
 from wardlens.session import checkpoint_root
 
 
@@ -29,19 +29,17 @@ def rule_score() -> F.Column:
     return (F.least(F.lit(990), raw) / F.lit(1000)).cast("double")
 
 
-def scored_stays(features: dict) -> DataFrame:
-    """(stay_id, patient_id, label, score, year) from the feature tables, rule-scored."""
-    mf = features["model_features"]
-    years = features["cohort"].select("stay_id", F.year("stay_start").alias("year"))
-    return (mf.select("stay_id", "patient_id", F.col("readmit_30d").alias("label"), rule_score().alias("score"))
-              .join(years, "stay_id", "left")
-              .where(F.col("score").isNotNull() & F.col("label").isNotNull()))
+def scored_stays(dated: DataFrame) -> DataFrame:
+    """(stay_id, patient_id, label, score, year) from the model-ready table with admission year, rule-scored."""
+    return (dated.select("stay_id", "patient_id", F.col("readmit_30d").alias("label"), rule_score().alias("score"),
+                         F.col("year").cast("int").alias("year"))
+                 .where(F.col("score").isNotNull() & F.col("label").isNotNull()))
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
     """The narrow score table, stored once in the checkpoint folder; every report reads it."""
     checkpoint_root(spark)
-    return scored_stays(all_feature_tables(ClinicalTables(spark, root))).checkpoint(eager=True)
+    return scored_stays(dated_model_features(ClinicalTables(spark, root))).checkpoint(eager=True)
 
 
 # Builders over a score table -------------------------------------------------
