@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, duck
 from wardlens import config

@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from wardlens.functions import age_at, age_band, hash_fraction, parse_plain_decimal, risk_tier, round_half_even
 
 

@@ -4,7 +4,6 @@ from math import factorial
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from helpers import data_dir

@@ -1,7 +1,5 @@
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, duck
 from wardlens.operators import profiling as pr

@@ -28,11 +28,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.profiling import long_values, pearson
-from wardlens.plans.modeling import INPUTS, LABEL, SENTINEL, GBT_PARAMS, ModelingRun
+from wardlens.plans.modeling import GBT_PARAMS, INPUTS, SENTINEL, ModelingRun
 
 ATTRIBUTION_SCHEMA = "stay_id string, feature string, attribution double, base_value double"
 
@@ -166,7 +166,6 @@ def importance(attr: DataFrame, raw_inputs: DataFrame, features=INPUTS, top_n: i
         F.avg(F.abs("attribution")).alias("mean_abs_shap"),
         F.signum(pearson(F.col("value"), F.col("attribution"))).alias("direction"))
     # One row per feature: ranking them together is cheap.
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("mean_abs_shap").desc(), F.col("feature").asc())
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top_n)
                .select("feature", "mean_abs_shap", "direction", "rank"))

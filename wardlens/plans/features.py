@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from wardlens import config
 from wardlens.functions import flag, mentions, norm_id, parse_plain_decimal
 from wardlens.operators.temporal import day_number, timeline_aggregates
-from wardlens.plans.cohort import build_cohort, distinct_encounters
+from wardlens.plans.cohort import build_cohort
 from wardlens.sources import materialize, read_clinical
 
 _FOREVER = 1 << 30  # day number standing for an open-ended stop
