@@ -194,3 +194,32 @@ def test_merging_is_idempotent_and_conserves_cost(spark):
         return d.agg(F.sum("total_claim_cost")).first()[0]
 
     assert total(stays) == total(visits)
+
+
+BOUNDARY_ROWS = [
+    # start, stop, active condition, active medication, chronic flag, care plan
+    (dt.date(2020, 12, 31), None, 1, 1, 1, 0),
+    (D(1, 1), D(1, 16), 1, 1, 1, 1),
+    (D(1, 5), D(1, 14), 0, 0, 1, 0),
+    (D(1, 5), D(1, 15), 1, 0, 1, 0),
+    (D(1, 15), None, 0, 1, 0, 1),
+    (D(1, 16), None, 0, 0, 0, 0),
+]
+
+
+@pytest.mark.parametrize("start,stop,cond,med,chronic,plan", BOUNDARY_ROWS)
+def test_boundary_table_one_record_at_a_time(spark, worked, start, stop, cond, med, chronic, plan):
+    """Each record alone, against the first stay of patient A (01-01 to 01-15)."""
+    cohort = worked["cohort"].where("patient_id = 'a' AND stay_start = DATE'2021-01-01'")
+    C, M, CP = RAW_SCHEMAS["conditions"], RAW_SCHEMAS["medications"], RAW_SCHEMAS["careplans"]
+    conditions = spark.createDataFrame(_rows(C, [{"start_date": start, "stop_date": stop, "patient_id": "A",
+                                                  "code": "88805009", "description": "Heart failure (disorder)"}]), C)
+    medications = spark.createDataFrame(_rows(M, [{"start_date": start, "stop_date": stop, "patient_id": "A",
+                                                   "code": "9"}]), M)
+    careplans = spark.createDataFrame(_rows(CP, [{"id": "c", "start_date": start, "stop_date": stop,
+                                                  "patient_id": "A", "description": "care plan"}]), CP)
+    k = fe.build_conditions(cohort, conditions, worked["observations"].limit(0)).first()
+    m = fe.build_medications(cohort, medications).first()
+    u = fe.build_utilization(cohort, worked["encounters"].limit(0), careplans).first()
+    assert (k.active_conditions, m.active_medications, k.has_heart_failure, u.has_post_discharge_careplan) == \
+        (cond, med, chronic, plan)

@@ -36,10 +36,13 @@ def scored_stays(dated: DataFrame) -> DataFrame:
                  .where(F.col("score").isNotNull() & F.col("label").isNotNull()))
 
 
-def _scores(spark: SparkSession, root: str) -> DataFrame:
-    """The narrow score table, stored once in the checkpoint folder; every report reads it."""
-    checkpoint_root(spark)
-    return scored_stays(dated_model_features(ClinicalTables(spark, root))).checkpoint(eager=True)
+def _scores(spark: SparkSession, root: str, passes: int = 1) -> DataFrame:
+    """The narrow score table; stored once in the checkpoint folder when a report reads it in several passes."""
+    scored = scored_stays(dated_model_features(ClinicalTables(spark, root)))
+    if passes > 1:
+        checkpoint_root(spark)
+        scored = scored.checkpoint(eager=True)
+    return scored
 
 
 # Builders over a score table -------------------------------------------------
@@ -168,7 +171,7 @@ def export_reports(tables: dict, root: str) -> dict:
 
 def score_table(spark: SparkSession, root: str) -> DataFrame:
     """Job: one row per distinct score with class counts and running tp, fp."""
-    return ev.score_table(_scores(spark, root))
+    return ev.score_table(_scores(spark, root, passes=2))
 
 
 def confusion_at_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -179,12 +182,12 @@ def confusion_at_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Job: exact ROC AUC, ties counting half."""
-    return ev.curve_metrics(ev.score_table(_scores(spark, root))).select("auc_roc")
+    return ev.curve_metrics(ev.score_table(_scores(spark, root, passes=2))).select("auc_roc")
 
 
 def average_precision(spark: SparkSession, root: str) -> DataFrame:
     """Job: average precision as a step sum over distinct scores."""
-    return ev.curve_metrics(ev.score_table(_scores(spark, root))).select("auc_pr")
+    return ev.curve_metrics(ev.score_table(_scores(spark, root, passes=2))).select("auc_pr")
 
 
 def brier_score(spark: SparkSession, root: str) -> DataFrame:
@@ -194,7 +197,7 @@ def brier_score(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Job: one-row model summary at threshold 0.10."""
-    return summary_metrics_of(_scores(spark, root))
+    return summary_metrics_of(_scores(spark, root, passes=2))
 
 
 def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
@@ -209,12 +212,12 @@ def threshold_report(spark: SparkSession, root: str) -> DataFrame:
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
     """Job: precision-recall points at every distinct score plus the closing point."""
-    return ev.pr_curve(ev.score_table(_scores(spark, root)))
+    return ev.pr_curve(ev.score_table(_scores(spark, root, passes=2)))
 
 
 def calibration_table(spark: SparkSession, root: str) -> DataFrame:
     """Job: mean score against observed rate in ten quantile bins."""
-    return ev.calibration_table(_scores(spark, root))
+    return ev.calibration_table(_scores(spark, root, passes=2))
 
 
 def predictions_table(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +242,7 @@ def best_threshold_by_savings(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_for_year_range(spark: SparkSession, root: str) -> DataFrame:
     """Job: one cost row for stays admitted in 2021 to 2025 at the best threshold."""
-    return year_range_cost_of(_scores(spark, root))
+    return year_range_cost_of(_scores(spark, root, passes=2))
 
 
 def risk_tier_summary(spark: SparkSession, root: str) -> DataFrame:
