@@ -1,6 +1,6 @@
 """Fixed schemas of the six raw clinical tables, in file column order.
 
-Raw files bind columns by position, so the order here is part of the contract.
+Raw files bind columns by position, so the order here is part of the file format.
 """
 
 from pyspark.sql.types import (
