@@ -13,6 +13,7 @@ from wardlens.plans import reports as rp
 
 @pytest.fixture(scope="module")
 def four(spark):
+    # Four made-up stays with labels and scores, small enough to check by hand.
     return spark.createDataFrame([("s1", 0, 0.10, 2021), ("s2", 0, 0.40, 2022), ("s3", 1, 0.35, 2023),
                                   ("s4", 1, 0.80, 2024)], "stay_id string, label int, score double, year int")
 
@@ -83,6 +84,7 @@ def _brute_ap(ys, ps):
 
 
 def test_bucketed_totals_match_brute_force(spark):
+    # Made-up labels and two-decimal scores, so that many scores tie.
     rng = random.Random(7)
     ys = [rng.randint(0, 1) for _ in range(400)]
     ps = [round(rng.random(), 2) for _ in range(400)]  # many ties
