@@ -37,3 +37,35 @@ def test_stream_matches_reference_and_survives_restart(spark, tmp_path):
     q = se.start_encounter_stream(spark, str(landing2), out2, f"{out2}/_checkpoint", max_files_per_trigger=4)
     q.awaitTermination()
     assert_matches_sql(se.ingested_encounters(spark, out2), con, ENCOUNTER_STREAM_INGEST_SQL)
+
+
+def test_stream_drops_repeats_and_quarantines_conflicts(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from wardlens.sources.schemas import ENCOUNTERS
+
+    def row(i, pid, cost):
+        # Made-up encounter rows; only id, patient and cost matter here.
+        return (i, dt.date(2021, 1, 1), dt.date(2021, 1, 2), pid, "org", "prov", "pay", "inpatient", "c", "d",
+                Decimal("1.00"), Decimal(cost), Decimal("0.00"), None, None)
+
+    waves = [[row("X", "P1", "10.00"), row("Z", "P3", "5.00")],
+             [row(" x ", "p1", "10.00"), row("Y", "P2", "20.00")],       # X repeated (after normalizing)
+             [row("X", "P1", "99.00"), row(None, "P4", "1.00"), row("Y", "P2", "20.00")]]  # X conflicts later
+    landing = tmp_path / "landing"
+    for k, rows in enumerate(waves):
+        spark.createDataFrame(rows, ENCOUNTERS).coalesce(1).write.parquet(str(landing / f"part{k}"))
+    out = str(tmp_path / "out")
+    for k in range(len(waves)):
+        q = se.start_encounter_stream(spark, str(landing / f"part{{{','.join(str(i) for i in range(k + 1))}}}"),
+                                      out, f"{out}/_checkpoint")
+        q.awaitTermination()
+    result = se.ingested_encounters(spark, out)
+    assert sorted(r.id for r in result.collect()) == ["y", "z"]
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    reasons = [(r.id, r.reason) for r in quarantine.select("id", "reason").collect()]
+    assert len(reasons) == 2 and set(reasons) == {(None, "null id"), ("x", "conflicting id")}
+    assert spark.read.parquet(f"{out}/conformed").where(F.col("id") == "y").count() == 1

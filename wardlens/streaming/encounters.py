@@ -2,16 +2,17 @@
 
 The stream is read from a landing folder in the raw encounter schema and
 conformed (ids trimmed and lower-cased, payer and provider columns dropped).
-Re-delivered copies are removed across the whole stream by Spark's streaming
-deduplication, keyed by the id and a SHA-256 digest of the conformed row, so
-the state store holds one small entry per distinct row however late a copy
-arrives. Each micro-batch is then written by ``foreachBatch``:
-
-* rows with a null id go to the quarantine;
-* a row whose id is already held by an earlier batch's row, or by another row
-  of the same batch, differs from it (exact copies were removed), so it goes to
-  the quarantine as a conflicting id;
-* the rest are appended to the conformed table.
+Each row gets a SHA-256 digest of its conformed values. A stateful operator
+keyed by id (``applyInPandasWithState``) keeps, in Spark's state store, the
+digest of the first row accepted for each id, so every batch is classified
+against the whole stream's history at the cost of the batch alone:
+
+* a row with a null id goes to the quarantine;
+* a row repeating an accepted row exactly (same digest), however late, is
+  dropped;
+* a row whose id is already held by a different row, or by another row of the
+  same batch, goes to the quarantine as a conflicting id;
+* the rest are accepted and appended to the conformed table by ``foreachBatch``.
 
 Each batch writes its own ``batch_id=N`` folders with overwrite, so a batch
 replayed after a restart replaces its own output instead of doubling it; the
@@ -22,16 +23,24 @@ depend on batch sizes, arrival order or restarts.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions import norm_id
-from wardlens.operators.quality import BROADCAST_KEY_LIMIT
 from wardlens.session import work_dir
 from wardlens.sources.schemas import CONFORM_DROPS, ENCOUNTERS
 
 KEPT = [f.name for f in ENCOUNTERS.fields if f.name not in CONFORM_DROPS["encounters"]]
 
+# The per-group function travels with each task by value; executors need pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def conform_stream(raw: DataFrame) -> DataFrame:
     """Conformed encounter columns plus ``_digest``, a SHA-256 of the whole conformed row."""
@@ -46,31 +55,39 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def classify(key, batches, state):
+    """Per id: drop exact repeats, flag conflicts, accept the first version (runs per group on executors)."""
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if key[0] is None:
+        yield pdf.assign(_status="null id")
+        return
+    seen, conflicted = (state.get if state.exists else (None, False))
+    fresh = pdf.drop_duplicates("_digest")
+    fresh = fresh[fresh["_digest"] != seen] if seen is not None else fresh
+    if fresh.empty:
+        return
+    if seen is None and len(fresh) == 1 and not conflicted:
+        state.update((fresh["_digest"].iloc[0], False))
+        yield fresh.assign(_status="accepted")
+        return
+    state.update((seen if seen is not None else fresh["_digest"].iloc[0], True))
+    yield fresh.assign(_status="conflicting id")
+
+
 def write_batch(out: str):
-    """The ``foreachBatch`` function writing one micro-batch under ``out``."""
+    """The ``foreachBatch`` function writing one classified micro-batch under ``out``.
+
+    Each batch replaces its own ``batch_id=N`` folders, so a replayed batch
+    never doubles rows.
+    """
     conformed_root, quarantine_root = f"{out}/conformed", f"{out}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = batch.persist()
-        ids = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-        if _path_exists(spark, conformed_root):
-            earlier = (spark.read.parquet(conformed_root).where(F.col("batch_id") < batch_id)
-                       .select(F.col("id").alias("_seen")).distinct())
-            small = ids.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT
-            probe = F.broadcast(ids) if small else ids
-            seen = earlier.join(probe, F.col("_seen") == F.col("id"), "inner").select("_seen")
-            ids = ids.join(seen, F.col("id") == F.col("_seen"), "left")
-            conflict = (F.col("_n") > 1) | F.col("_seen").isNotNull()
-        else:
-            conflict = F.col("_n") > 1
-        flagged = ids.select("id", conflict.alias("_conflict"))
-        tagged = rows.join(flagged, "id", "left").withColumn(
-            "reason", F.when(F.col("id").isNull(), "null id").when(F.col("_conflict"), "conflicting id"))
-        good = tagged.where(F.col("reason").isNull()).select(*KEPT)
-        bad = tagged.where(F.col("reason").isNotNull()).select(*KEPT, "reason")
-        good.write.mode("overwrite").parquet(f"{conformed_root}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+        rows.where(F.col("_status") == "accepted").select(*KEPT) \
+            .write.mode("overwrite").parquet(f"{conformed_root}/batch_id={batch_id}")
+        rows.where(F.col("_status") != "accepted").select(*KEPT, F.col("_status").alias("reason")) \
+            .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
         rows.unpersist()
 
     return handle
@@ -82,8 +99,12 @@ def start_encounter_stream(spark: SparkSession, landing: str, out: str, checkpoi
     reader = spark.readStream.schema(ENCOUNTERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = conform_stream(reader.parquet(landing)).dropDuplicates(["id", "_digest"]).drop("_digest")
-    writer = stream.writeStream.foreachBatch(write_batch(out.rstrip("/"))).option("checkpointLocation", checkpoint)
+    conformed = conform_stream(reader.parquet(landing))
+    out_schema = StructType(list(conformed.schema.fields) + [StructField("_status", StringType())])
+    classified = conformed.groupBy("id").applyInPandasWithState(
+        classify, out_schema, "digest string, conflicted boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = (classified.writeStream.foreachBatch(write_batch(out.rstrip("/")))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
