@@ -108,3 +108,16 @@ def test_tree_shap_matches_brute_force_on_a_tiny_tree():
     for row, p in zip(X, phi):
         assert np.allclose(p, _brute_shapley(tree, row, 3))
     assert base == pytest.approx((25 * 1 - 35 * 2 + 12 * 3 - 18 * 1 + 10 * 4) / 100)
+
+
+def test_model_report_export_writes_nine_tables(spark, tmp_path):
+    from wardlens.plans.model_reports import model_report_export
+
+    listing = {r.report: r for r in model_report_export(spark, data_dir("sf0.01"), str(tmp_path / "reports")).collect()}
+    assert set(listing) == {"summary_metrics", "threshold_sweep", "pr_curve", "shap_importance", "calibration",
+                            "predictions", "threshold_cost_analysis", "threshold_monthly_projection",
+                            "cost_analysis_2021_2025"}
+    assert listing["summary_metrics"].rows == 1 and listing["threshold_sweep"].rows == 18
+    assert listing["shap_importance"].rows == 15
+    header = spark.read.option("header", True).csv(listing["predictions"].path).columns
+    assert header == ["encounter_id", "actual_label", "predicted_proba", "predicted_label", "risk_tier", "year"]
