@@ -117,3 +117,21 @@ def test_splits_and_audits_match_sql(spark):
     assert_matches_sql(md.feature_imputation(spark, root), con, PS.FEATURE_IMPUTATION_SQL)
     assert_matches_sql(au.audit_label_anchor(spark, root), con, R.AUDIT_LABEL_ANCHOR_SQL)
     assert_matches_sql(au.audit_future_records(spark, root), con, R.AUDIT_FUTURE_RECORDS_SQL)
+
+
+def test_box_stats_match_numpy(spark):
+    f = all_feature_tables(ClinicalTables(spark, data_dir("odd")))
+    got = {(r.feature, r.readmit_30d): r for r in pf.box_stats_of(f).collect()}
+    stays = (f["cohort"].select("stay_id", "readmit_30d", "los", "total_stay_cost")
+             .join(f["model_features"].select("stay_id", "active_medications", "latest_a1c"), "stay_id").toPandas())
+    for feat in ["los", "total_stay_cost", "active_medications", "latest_a1c"]:
+        for label in (0, 1):
+            v = stays.loc[stays.readmit_30d == label, feat].dropna().astype(float).to_numpy()
+            r = got[(feat, label)]
+            q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
+            lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+            assert r.n == len(v)
+            assert (r.q1, r.median, r.q3) == (pytest.approx(q1), pytest.approx(med), pytest.approx(q3))
+            assert r.lower_whisker == pytest.approx(v[v >= lo].min())
+            assert r.upper_whisker == pytest.approx(v[v <= hi].max())
+            assert r.outliers == int(((v < lo) | (v > hi)).sum())
