@@ -135,3 +135,9 @@ def test_box_stats_match_numpy(spark):
             assert r.lower_whisker == pytest.approx(v[v >= lo].min())
             assert r.upper_whisker == pytest.approx(v[v <= hi].max())
             assert r.outliers == int(((v < lo) | (v > hi)).sum())
+
+
+def test_ordered_puts_nulls_last_and_sorts_by_magnitude(spark):
+    df = spark.createDataFrame([("a", -0.9), ("b", 0.2), ("c", None), ("d", 0.5)], "f string, c double")
+    assert [r.f for r in pr.ordered(df, ["-|c|"]).collect()] == ["a", "d", "b", "c"]
+    assert [r.f for r in pr.ordered(df, ["c"]).collect()] == ["a", "b", "d", "c"]

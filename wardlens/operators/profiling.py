@@ -217,3 +217,15 @@ def table_shapes(tables: dict) -> DataFrame:
         counts = c if counts is None else counts.unionByName(c)
     return meta.join(counts, "table_name").select("table_name", "column_name", "position", "data_type",
                                                   "row_count", "column_count")
+
+
+def ordered(df: DataFrame, keys) -> DataFrame:
+    """Sort a final, bounded output for reading: ``keys`` are names, '-name' for descending,
+    or '|name|' / '-|name|' to sort by magnitude. Nulls always come last."""
+    cols = []
+    for k in keys:
+        desc = k.startswith("-")
+        name = k.lstrip("-")
+        c = F.abs(F.col(name.strip("|"))) if name.startswith("|") else F.col(name)
+        cols.append(c.desc_nulls_last() if desc else c.asc_nulls_last())
+    return df.orderBy(*cols)

@@ -145,13 +145,23 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return pr.class_balance(_features(spark, root)["model_features"], "readmit_30d")
 
 
+# Reading order of the profile files; every profile table is bounded by the column count.
+PROFILE_ORDER = {
+    "table_shapes": ["table_name", "position"], "describe_features": ["column_name"],
+    "class_balance": ["readmit_30d"], "feature_missingness": ["-pct_missing", "column_name"],
+    "age_histogram": ["bin"], "gender_flag_totals": ["flag"], "box_stats_by_outcome": ["feature", "readmit_30d"],
+    "means_by_outcome": ["readmit_30d", "feature"], "target_correlation": ["abs_rank"],
+    "correlation_matrix": ["feature_a", "feature_b"], "approx_feature_quantiles": ["column_name", "fraction"],
+}
+
+
 def write_profile(tables: dict, out: str) -> DataFrame:
-    """Write each profile table as CSV under ``out/<name>`` and list what was written."""
+    """Write each profile table as CSV under ``out/<name>``, in reading order, and list what was written."""
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
         path = f"{out.rstrip('/')}/{name}"
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        pr.ordered(df, PROFILE_ORDER.get(name, [])).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
         rows.append((name, path))
     listing = spark.createDataFrame(rows, "report string, path string")
     counts = None

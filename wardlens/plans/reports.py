@@ -18,6 +18,7 @@ from wardlens import config
 from wardlens.functions import count_with_pct, ratio, risk_tier, round_half_even
 from wardlens.operators import economics as eco
 from wardlens.operators import evaluation as ev
+from wardlens.operators.profiling import ordered
 from wardlens.plans.features import ClinicalTables, dated_model_features
 from wardlens.session import checkpoint_root
 
@@ -152,14 +153,24 @@ def report_tables(scored: DataFrame, attribution_ranking: DataFrame | None = Non
     return out
 
 
+# Reading order of the bounded report files (the per-stay predictions stay unsorted).
+REPORT_ORDER = {
+    "threshold_sweep": ["threshold"], "pr_curve": ["threshold"], "shap_importance": ["rank"],
+    "calibration": ["decile"], "threshold_cost_analysis": ["threshold"],
+    "threshold_monthly_projection": ["threshold"],
+}
+
+
 def export_reports(tables: dict, root: str) -> dict:
     """Write each report table as CSV with a header under ``root/<name>``.
 
-    Small tables go to one file for dashboards; the per-stay predictions keep
-    their partitioning, since they grow with the data.
+    Small tables go to one file, in reading order, for dashboards; the per-stay
+    predictions keep their partitioning, since they grow with the data.
     """
     written = {}
     for name, df in tables.items():
+        if name in REPORT_ORDER:
+            df = ordered(df, REPORT_ORDER[name])
         out = df if name == "predictions" else df.coalesce(1)
         path = f"{root.rstrip('/')}/{name}"
         out.write.mode("overwrite").option("header", True).csv(path)
