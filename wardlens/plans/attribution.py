@@ -171,24 +171,31 @@ def importance(attr: DataFrame, raw_inputs: DataFrame, features=INPUTS, top_n: i
                .select("feature", "mean_abs_shap", "direction", "rank"))
 
 
-def _fitted(spark: SparkSession, root: str, out: str | None):
+def _fitted(spark: SparkSession, root: str, out: str | None, model_path: str | None = None):
+    """The modeling run, a saved boosted-tree model (fitted here unless given) and the test inputs."""
     run = ModelingRun(spark, root, out)
-    model = run.fit("boosted_trees", GBT_PARAMS)
-    path = f"{run.out}/models/boosted_trees"
-    model.write().overwrite().save(path)
+    path = model_path
+    if path is None:
+        path = f"{run.out}/models/boosted_trees"
+        run.fit("boosted_trees", GBT_PARAMS).write().overwrite().save(path)
     test = run.design.where(F.col("split") == "test")
     seen = test.select("stay_id", *[F.coalesce(F.col(c), F.lit(SENTINEL)).alias(c) for c in INPUTS])
     return run, path, test, seen
 
 
-def shap_attributions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: Tree SHAP attribution per test stay and input of the boosted-tree model."""
-    _, path, _, seen = _fitted(spark, root, out)
+def shap_attributions(spark: SparkSession, root: str, out: str | None = None,
+                      model_path: str | None = None) -> DataFrame:
+    """Job: Tree SHAP attribution per test stay and input of the boosted-tree model.
+
+    ``model_path`` names a model saved by the boosted-trees job; without it one is fitted.
+    """
+    _, path, _, seen = _fitted(spark, root, out, model_path)
     return attributions(seen, path)
 
 
-def shap_importance(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def shap_importance(spark: SparkSession, root: str, out: str | None = None,
+                    model_path: str | None = None) -> DataFrame:
     """Job: the fifteen inputs with the highest mean absolute attribution, with direction."""
-    run, path, test, seen = _fitted(spark, root, out)
+    run, path, test, seen = _fitted(spark, root, out, model_path)
     attr = attributions(seen, path)
     return importance(attr, test)
