@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, data_dir
+from helpers import assert_matches_sql, assert_same_rows, data_dir, duck
 from wardlens.plans import export as ex
 from wardlens.plans import ingest as ig
 from wardlens.plans.features import ClinicalTables, all_feature_tables
@@ -56,3 +56,10 @@ def test_export_round_trip_and_month_replacement(spark, tmp_path):
     assert read_snapshot(spark, exp_root, schema, 2030, 1).count() == 0
     plan = read_snapshot(spark, exp_root, schema, 2026, 7)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(year" in plan
+
+
+def test_ingest_summary_matches_sql(spark, tmp_path):
+    from wardlens.plans.ingest_sql import CLINICAL_INGEST_SQL
+
+    root = data_dir("odd")
+    assert_matches_sql(ig.clinical_ingest(spark, root, str(tmp_path / "i")), duck(root), CLINICAL_INGEST_SQL)

@@ -44,7 +44,6 @@ def _missing_ref(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
 def conform_table(name: str, raw: DataFrame, written: dict):
     """(conformed rows, quarantined rows with a reason, rows after dropping repeats)."""
     df = raw.select(*[norm_id(c).alias(c) if c in ID_COLUMNS else F.col(c) for c in raw.columns])
-    df = df.drop(*CONFORM_DROPS.get(name, ()))
     reasons = []
     if name in RAW_KEYS:
         key = RAW_KEYS[name]
@@ -63,7 +62,8 @@ def conform_table(name: str, raw: DataFrame, written: dict):
     df = df.withColumn("_reason", reason if reason is not None else F.lit(None).cast("string"))
     helper = [c for c in df.columns if c.startswith("_") and c != "_reason"]
     df = df.drop(*helper)
-    good = df.where(F.col("_reason").isNull()).drop("_reason")
+    # Repeats and conflicts are judged on whole rows; the conformed table then drops its columns.
+    good = df.where(F.col("_reason").isNull()).drop("_reason", *CONFORM_DROPS.get(name, ()))
     if name in ROW_ID_TABLES:
         good = good.select(F.monotonically_increasing_id().alias("id"), *good.columns)
     bad = df.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
