@@ -169,3 +169,5 @@ pairs AS (
   FROM unb u JOIN condition_features k USING (stay_id)
 )
 SELECT stay_id, feature, b AS bounded_value, u AS unbounded_value FROM pairs WHERE b IS DISTINCT FROM u"""
+
+MODEL_FEATURES_EXPORT_SQL = f"WITH {FEATURE_CTES}\nSELECT *, 2026 AS year, 6 AS month FROM model_features"
