@@ -98,7 +98,8 @@ def test_cascade_delete_is_complete_and_idempotent(spark, tmp_path):
                                       (pf.feature_missingness, "FEATURE_MISSINGNESS"),
                                       (pf.means_by_outcome, "MEANS_BY_OUTCOME"),
                                       (pf.target_correlation, "TARGET_CORRELATION"),
-                                      (pf.age_histogram, "AGE_HISTOGRAM")])
+                                      (pf.age_histogram, "AGE_HISTOGRAM"),
+                                      (pf.describe_features, "DESCRIBE_FEATURES")])
 def test_profile_matches_sql(spark, job, name):
     from wardlens.plans import profile_sql as PS
     root = data_dir("odd")

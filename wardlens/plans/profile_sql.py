@@ -92,3 +92,25 @@ d AS (SELECT *, {_SPLIT} AS split FROM model_features)
 {" UNION ALL ".join(
     f"SELECT '{c}' AS feature, (SELECT median(CAST({c} AS DOUBLE)) FROM d WHERE split = 'train') AS train_median, "
     f"count(*) FILTER (WHERE {c} IS NULL) AS rows_filled FROM d" for c in _RAW)}"""
+
+_NUMERIC = [c for c in _MF_COLUMNS if c not in ("stay_id", "patient_id")]
+
+
+def _describe_numeric(c):
+    x = f"CAST({c} AS DOUBLE)"
+    return (f"SELECT '{c}' AS column_name, count({c}) AS count, avg({x}) AS mean, "
+            f"CASE WHEN count({c}) >= 2 THEN stddev_samp({x}) END AS stddev, min({x}) AS min, "
+            f"quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, quantile_cont({x}, 0.75) AS q75, "
+            f"max({x}) AS max, CAST(NULL AS BIGINT) AS distinct, CAST(NULL AS VARCHAR) AS mode, "
+            f"CAST(NULL AS BIGINT) AS mode_count FROM model_features")
+
+
+def _describe_text(c):
+    freq = f"(SELECT {c} AS v, count(*) AS n FROM model_features WHERE {c} IS NOT NULL GROUP BY 1)"
+    return (f"SELECT '{c}' AS column_name, count({c}) AS count, NULL, NULL, NULL, NULL, NULL, NULL, NULL, "
+            f"count(DISTINCT {c}), (SELECT v FROM {freq} ORDER BY n DESC, v LIMIT 1), "
+            f"(SELECT max(n) FROM {freq}) FROM model_features")
+
+
+DESCRIBE_FEATURES_SQL = f"""WITH {FEATURE_CTES}
+{" UNION ALL ".join([_describe_numeric(c) for c in _NUMERIC] + [_describe_text(c) for c in ("stay_id", "patient_id")])}"""
