@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, duck
 from wardlens.operators import profiling as pr
@@ -99,7 +100,9 @@ def test_cascade_delete_is_complete_and_idempotent(spark, tmp_path):
                                       (pf.means_by_outcome, "MEANS_BY_OUTCOME"),
                                       (pf.target_correlation, "TARGET_CORRELATION"),
                                       (pf.age_histogram, "AGE_HISTOGRAM"),
-                                      (pf.describe_features, "DESCRIBE_FEATURES")])
+                                      (pf.describe_features, "DESCRIBE_FEATURES"),
+                                      (pf.box_stats_by_outcome, "BOX_STATS_BY_OUTCOME"),
+                                      (pf.correlation_matrix, "CORRELATION_MATRIX")])
 def test_profile_matches_sql(spark, job, name):
     from wardlens.plans import profile_sql as PS
     root = data_dir("odd")
@@ -142,3 +145,11 @@ def test_ordered_puts_nulls_last_and_sorts_by_magnitude(spark):
     df = spark.createDataFrame([("a", -0.9), ("b", 0.2), ("c", None), ("d", 0.5)], "f string, c double")
     assert [r.f for r in pr.ordered(df, ["-|c|"]).collect()] == ["a", "d", "b", "c"]
     assert [r.f for r in pr.ordered(df, ["c"]).collect()] == ["a", "b", "d", "c"]
+
+
+def test_correlation_of_a_constant_side_is_null(spark):
+    # Made-up values: y is constant wherever x is present.
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 1.0), (None, 0.0)], "x double, y double")
+    assert df.agg(pr.pearson(F.col("x"), F.col("y")).alias("r")).first().r is None
+    cells = {(r.feature_a, r.feature_b): r.correlation for r in pr.correlation_matrix(df, ["x", "y"]).collect()}
+    assert cells[("x", "y")] is None and cells[("x", "x")] == 1.0

@@ -35,7 +35,8 @@ def pearson(x: Column, y: Column) -> Column:
     and clamped to [-1, 1] against rounding.
     """
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(F.regr_count(y, x) >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    # least/greatest skip nulls, so clamp only a defined value.
+    return F.when((F.regr_count(y, x) >= 2) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def describe(df: DataFrame, numeric=(), text=()) -> DataFrame:

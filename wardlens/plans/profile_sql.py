@@ -114,3 +114,43 @@ def _describe_text(c):
 
 DESCRIBE_FEATURES_SQL = f"""WITH {FEATURE_CTES}
 {" UNION ALL ".join([_describe_numeric(c) for c in _NUMERIC] + [_describe_text(c) for c in ("stay_id", "patient_id")])}"""
+
+_BOX = ["los", "total_stay_cost", "prior_admissions_180d", "ed_visits_180d", "active_conditions", "latest_a1c",
+        "active_medications"]
+
+BOX_STATS_BY_OUTCOME_SQL = f"""WITH {FEATURE_CTES},
+s AS (
+  SELECT c.readmit_30d, c.los, c.total_stay_cost, m.prior_admissions_180d, m.ed_visits_180d, m.active_conditions,
+         m.latest_a1c, m.active_medications
+  FROM cohort c LEFT JOIN model_features m USING (stay_id)
+),
+long AS ({" UNION ALL ".join(f"SELECT readmit_30d, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM s"
+                             for c in _BOX)}),
+vals AS (SELECT * FROM long WHERE value IS NOT NULL AND readmit_30d IS NOT NULL),
+q AS (
+  SELECT feature, readmit_30d, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM vals GROUP BY 1, 2
+),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.feature, f.readmit_30d, f.n, f.q1, f.median, f.q3, f.iqr,
+       min(v.value) FILTER (WHERE v.value >= f.lo) AS lower_whisker,
+       max(v.value) FILTER (WHERE v.value <= f.hi) AS upper_whisker,
+       count(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS outliers
+FROM f JOIN vals v ON v.feature = f.feature AND v.readmit_30d = f.readmit_30d
+GROUP BY f.feature, f.readmit_30d, f.n, f.q1, f.median, f.q3, f.iqr"""
+
+_CORR = _INPUTS + ["readmit_30d"]
+
+
+def _pair(a, b):
+    x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    return (f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, "
+            f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_samp({x}) FILTER (WHERE {both}) > 0 "
+            f"AND var_samp({y}) FILTER (WHERE {both}) > 0 THEN greatest(-1.0, least(1.0, corr({x}, {y}))) END "
+            f"AS correlation FROM model_features")
+
+
+CORRELATION_MATRIX_SQL = f"""WITH {FEATURE_CTES}
+{" UNION ALL ".join(_pair(a, b) for a in _CORR for b in _CORR)}"""
