@@ -88,7 +88,9 @@ def test_quality_and_overview_match_sql(spark, job, sql):
 
 def test_cascade_delete_is_complete_and_idempotent(spark, tmp_path):
     root = data_dir("odd")
-    first = {r.table_name: r for r in ql.patient_cascade_delete(spark, root, str(tmp_path / "a")).collect()}
+    first_df = ql.patient_cascade_delete(spark, root, str(tmp_path / "a"))
+    assert_matches_sql(first_df, duck(root), QS.PATIENT_CASCADE_DELETE_SQL)
+    first = {r.table_name: r for r in first_df.collect()}
     assert all(r.rows_before == r.rows_removed + r.rows_after for r in first.values())
     assert first["patients"].rows_removed > 0
     second = ql.patient_cascade_delete(spark, str(tmp_path / "a"), str(tmp_path / "b"))

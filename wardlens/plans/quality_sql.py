@@ -23,3 +23,25 @@ LAB_VALUE_VIOLATIONS_SQL = r"""
 SELECT code, value, count(*) AS row_count FROM observations
 WHERE type = 'numeric' AND (value IS NULL OR NOT regexp_full_match(trim(value), '-?[0-9]+(\.[0-9]+)?'))
 GROUP BY code, value"""
+
+_GONE = """gone AS (SELECT DISTINCT lower(trim(id)) AS id FROM patients
+         WHERE death_date < DATE '2018-01-01' AND id IS NOT NULL),
+gone_enc AS (SELECT DISTINCT lower(trim(id)) AS id FROM encounters
+             WHERE lower(trim(patient_id)) IN (SELECT id FROM gone) AND id IS NOT NULL)"""
+
+
+def _removed(t):
+    if t == "patients":
+        cond = "lower(trim(id)) IN (SELECT id FROM gone)"
+    elif t == "encounters":
+        cond = "lower(trim(patient_id)) IN (SELECT id FROM gone)"
+    else:
+        cond = ("lower(trim(patient_id)) IN (SELECT id FROM gone) "
+                "OR lower(trim(encounter_id)) IN (SELECT id FROM gone_enc)")
+    return (f"SELECT '{t}' AS table_name, count(*) AS rows_before, "
+            f"count(*) FILTER (WHERE coalesce({cond}, false)) AS rows_removed, "
+            f"count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS rows_after FROM {t}")
+
+
+PATIENT_CASCADE_DELETE_SQL = f"WITH {_GONE}\n" + "\nUNION ALL\n".join(
+    _removed(t) for t in ("patients", "encounters", "conditions", "careplans", "medications", "observations"))
