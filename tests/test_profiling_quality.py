@@ -104,7 +104,8 @@ def test_cascade_delete_is_complete_and_idempotent(spark, tmp_path):
                                       (pf.age_histogram, "AGE_HISTOGRAM"),
                                       (pf.describe_features, "DESCRIBE_FEATURES"),
                                       (pf.box_stats_by_outcome, "BOX_STATS_BY_OUTCOME"),
-                                      (pf.correlation_matrix, "CORRELATION_MATRIX")])
+                                      (pf.correlation_matrix, "CORRELATION_MATRIX"),
+                                      (pf.table_shapes, "TABLE_SHAPES")])
 def test_profile_matches_sql(spark, job, name):
     from wardlens.plans import profile_sql as PS
     root = data_dir("odd")

@@ -154,3 +154,30 @@ def _pair(a, b):
 
 CORRELATION_MATRIX_SQL = f"""WITH {FEATURE_CTES}
 {" UNION ALL ".join(_pair(a, b) for a in _CORR for b in _CORR)}"""
+
+# Expected columns and Spark types of the five feature tables, in order.
+_SHAPES = {
+    "readmission_cohort": [("stay_id", "string"), ("gender_male", "int"), ("gender_female", "int"), ("age", "int"),
+                           ("patient_id", "string"), ("stay_start", "date"), ("stay_end", "date"),
+                           ("days_til_next_admission", "int"), ("total_stay_cost", "decimal(18,2)"),
+                           ("los", "int"), ("readmit_30d", "int")],
+    "utilization_features": [("stay_id", "string"), ("prior_admissions_180d", "bigint"), ("ed_visits_180d", "bigint"),
+                             ("days_since_last_admit", "int"), ("had_prior_admission", "int"),
+                             ("has_post_discharge_careplan", "int"), ("cost_of_readmission", "decimal(18,2)")],
+    "condition_features": [("stay_id", "string"), ("active_conditions", "bigint"), ("has_heart_failure", "int"),
+                           ("has_diabetes", "int"), ("latest_a1c", "decimal(18,6)"), ("has_recent_a1c", "int")],
+    "medication_features": [("stay_id", "string"), ("active_medications", "bigint")],
+    "model_features": [("stay_id", "string"), ("patient_id", "string"), ("age", "int"),
+                       ("prior_admissions_180d", "bigint"), ("ed_visits_180d", "bigint"),
+                       ("days_since_last_admit", "int"), ("had_prior_admission", "int"), ("los", "int"),
+                       ("has_post_discharge_careplan", "int"), ("active_conditions", "bigint"),
+                       ("has_diabetes", "int"), ("has_heart_failure", "int"), ("latest_a1c", "decimal(18,6)"),
+                       ("has_recent_a1c", "int"), ("active_medications", "bigint"), ("readmit_30d", "int")],
+}
+
+TABLE_SHAPES_SQL = f"""WITH {FEATURE_CTES},
+cols(table_name, column_name, position, data_type, column_count) AS (VALUES {", ".join(
+    f"('{t}', '{c}', {i + 1}, '{ty}', {len(cs)})" for t, cs in _SHAPES.items() for i, (c, ty) in enumerate(cs))})
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, data_type,
+       (SELECT count(*) FROM cohort) AS row_count, CAST(column_count AS INTEGER) AS column_count
+FROM cols"""
