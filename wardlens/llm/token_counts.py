@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.byte_tokens import byte_encoder, ship_tokenizer
-from wardlens.llm.common import in_slices, read_table, tokenizer_file
+from wardlens.llm.common import in_slices, read_table, stored, tokenizer_file
 
 BLOCK = 4096
 
@@ -101,4 +101,4 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | Non
     """Answers for every context limit over the whole texts of ``documents``."""
     docs = read_table(spark, folder, "documents")
     lengths = encoded_lengths(docs, tokenizer or tokenizer_file("byte_bpe_50k.json"))
-    return context_limits(length_histogram(lengths))
+    return context_limits(stored(length_histogram(lengths), "length-histogram"))
