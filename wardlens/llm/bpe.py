@@ -130,7 +130,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text", ids: str =
                                           names=batch.schema.names)
 
     schema = rows.withColumn(ids, F.array().cast("array<int>")).schema
-    return rows.mapInArrow(in_slices(encode), schema)
+    return rows.mapInArrow(in_slices(encode, ids), schema)
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -155,7 +155,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
                                           names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        in_slices(digest), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+        in_slices(digest, "text"), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_bpe_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

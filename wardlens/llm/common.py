@@ -6,12 +6,14 @@ import os
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.session import work_dir
 
 SLICE_ROWS = 256
+SLICE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,14 +43,28 @@ def text_key(text: Column) -> Column:
 
 
 def in_slices(convert: Callable[[pa.RecordBatch], pa.RecordBatch],
-              rows: int = SLICE_ROWS) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A ``mapInArrow`` function that applies ``convert`` to a few rows at a time.
-
-    Long texts then never pile up as Python objects for a whole Arrow batch.
-    """
+              by: str | int = 0) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that applies ``convert`` to a few rows at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                yield convert(batch.slice(start, rows))
+        return map(convert, slices(batches, by))
 
     return run
+
+
+def slices(batches: Iterator[pa.RecordBatch], by: str | int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows in order, a few at a time: at most SLICE_ROWS, and few bytes in the column ``by`` (or one long text).
+
+    Long texts then never pile up as Python objects for a whole Arrow batch.
+    """
+    for batch in batches:
+        column = batch.column(by)
+        sized = pa.types.is_string(column.type) or pa.types.is_binary(column.type)
+        size = pc.fill_null(pc.binary_length(column), 0).to_pylist() if sized else [0] * batch.num_rows
+        start = held = 0
+        for i, n in enumerate(size):
+            if i > start and (i - start == SLICE_ROWS or held + n > SLICE_BYTES):
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += n
+        if start < batch.num_rows:
+            yield batch.slice(start)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.byte_tokens import byte_encoder, ship_tokenizer
-from wardlens.llm.common import SLICE_ROWS, in_slices, read_table, tokenizer_file
+from wardlens.llm.common import in_slices, read_table, slices, tokenizer_file
 from wardlens.session import work_dir
 
 FILE_SCHEMA = "doc_id long, part int, offset long, n_tokens int, ids array<int>"
@@ -39,18 +39,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = byte_encoder(shipped.value).ids
         written = 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
-                rows = [np.append(ids(t), np.uint32(end_id)) for t in part.column("text").to_pylist()]
-                ends = np.cumsum([0] + [len(r) for r in rows])
-                values = np.concatenate(rows).view(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("part"), pa.array(ends[:-1] + written, pa.int64()),
-                     pa.array(np.diff(ends), pa.int32()), lists],
-                    names=["doc_id", "part", "offset", "n_tokens", "ids"])
-                written += int(ends[-1])
+        for part in slices(batches, "text"):
+            rows = [np.append(ids(t), np.uint32(end_id)) for t in part.column("text").to_pylist()]
+            ends = np.cumsum([0] + [len(r) for r in rows])
+            values = np.concatenate(rows).view(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("part"), pa.array(ends[:-1] + written, pa.int64()),
+                 pa.array(np.diff(ends), pa.int32()), lists],
+                names=["doc_id", "part", "offset", "n_tokens", "ids"])
+            written += int(ends[-1])
 
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
                .withColumn("_tie", F.xxhash64("text"))
