@@ -89,7 +89,7 @@ def test_bucketed_totals_match_brute_force(spark):
     ys = [rng.randint(0, 1) for _ in range(400)]
     ps = [round(rng.random(), 2) for _ in range(400)]  # many ties
     df = spark.createDataFrame(list(zip(ys, ps)), "label int, score double")
-    table = ev.score_table(df, buckets=7)
+    table = ev.score_table(df, bucket_rows=7)
     for r in table.collect():
         assert r.tp == sum(1 for y, p in zip(ys, ps) if p >= r.score and y == 1)
         assert r.fp == sum(1 for y, p in zip(ys, ps) if p >= r.score and y == 0)
@@ -103,7 +103,7 @@ def test_exact_percentiles_match_numpy(spark):
     rows = [(g, float(rng.randint(0, 50)) if rng.random() > 0.1 else None) for g in "abc" for _ in range(77)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {(r.g, r.fraction): r.percentile for r in
-           ev.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"], buckets=5).collect()}
+           ev.exact_percentiles(df, "v", [0.0, 0.25, 0.5, 0.9, 1.0], by=["g"], bucket_rows=50).collect()}
     for g in "abc":
         vals = np.array([v for gg, v in rows if gg == g and v is not None])
         for f in (0.0, 0.25, 0.5, 0.9, 1.0):

@@ -65,7 +65,23 @@ def test_stream_drops_repeats_and_quarantines_conflicts(spark, tmp_path):
         q.awaitTermination()
     result = se.ingested_encounters(spark, out)
     assert sorted(r.id for r in result.collect()) == ["y", "z"]
-    quarantine = spark.read.parquet(f"{out}/quarantine")
-    reasons = [(r.id, r.reason) for r in quarantine.select("id", "reason").collect()]
-    assert len(reasons) == 2 and set(reasons) == {(None, "null id"), ("x", "conflicting id")}
+    reasons = [(r.id, r.reason) for r in se.quarantined_encounters(spark, out).select("id", "reason").collect()]
+    # Both versions of the conflicting row are shown.
+    assert sorted(reasons, key=str) == [("x", "conflicting id"), ("x", "conflicting id"), (None, "null id")]
     assert spark.read.parquet(f"{out}/conformed").where(F.col("id") == "y").count() == 1
+
+
+def test_rows_that_differ_in_a_dropped_column_only_conflict(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+
+    from wardlens.sources.schemas import ENCOUNTERS
+
+    # Made-up rows of one visit billed to two payers; the payer isn't kept in the conformed table.
+    rows = [("X", dt.date(2021, 1, 1), None, "P", "org", "prov", payer, "inpatient", "c", "d",
+             Decimal("1.00"), Decimal("2.00"), Decimal("0.00"), None, None) for payer in ("pay1", "pay2")]
+    spark.createDataFrame(rows, ENCOUNTERS).write.parquet(str(tmp_path / "landing"))
+    out = str(tmp_path / "out")
+    se.start_encounter_stream(spark, str(tmp_path / "landing"), out, f"{out}/_checkpoint").awaitTermination()
+    assert se.ingested_encounters(spark, out).count() == 0
+    assert se.quarantined_encounters(spark, out).count() == 2

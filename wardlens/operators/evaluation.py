@@ -8,7 +8,7 @@ Two shapes carry every metric:
   and exact score quantiles are sums over it. Its running totals are computed
   without a global window: rows are cut into buckets at approximate quantiles of
   the score, totals run inside each bucket, and each bucket adds the sum of the
-  buckets above it (a table of at most ``buckets`` rows per group).
+  buckets above it. The number of buckets follows the number of rows.
 * **Grid counts**: for a fixed list of thresholds, each row is assigned to the
   highest threshold it reaches, so one aggregate with partial aggregation gives
   at most ``len(grid) + 1`` rows per group; cumulating those tiny rows gives
@@ -32,19 +32,24 @@ def clean_scores(scored: DataFrame, y: str, p: str) -> DataFrame:
     return scored.where(F.col(p).isNotNull() & ~F.isnan(F.col(p)) & F.col(y).isNotNull())
 
 
+BUCKET_ROWS = 100_000
+MOST_BUCKETS = 1024
+
+
 def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: bool = True,
-                   buckets: int = 256, keep_bucket: bool = False) -> DataFrame:
+                   bucket_rows: int = BUCKET_ROWS, keep_bucket: bool = False) -> DataFrame:
     """Add ``cum_<m>`` = sum of ``m`` over rows of the group ordered at or before this one.
 
     ``df`` must hold one row per (group, order value). The order column is cut
-    into ``buckets`` ranges at its approximate quantiles (a bounded list that
-    reaches the driver), totals run inside each range, and each range adds the
+    at its approximate quantiles into ranges of about ``bucket_rows`` rows (at most
+    ``MOST_BUCKETS`` ranges, whose edges reach the driver), totals run inside each range, and each range adds the
     totals of the ranges before it.
     """
     by = list(by)
-    fractions = [i / buckets for i in range(1, buckets)]
-    edges = df.agg(F.percentile_approx(order_col, fractions, 10000).alias("e")).first()["e"] or []
-    edges = sorted(set(float(e) for e in edges if e is not None))
+    fractions = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    edges, n = df.agg(F.percentile_approx(order_col, fractions, 10000), F.count(order_col)).first()
+    step = max(1, MOST_BUCKETS * bucket_rows // max(n, 1))
+    edges = sorted(set(float(e) for e in (edges or [])[step - 1::step]))
     bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>"),
                              lambda e: e < F.col(order_col)))
     b = df.withColumn("_bucket", bucket)
@@ -62,13 +67,13 @@ def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: b
                       *[(F.col(f"_off_{m}") + F.col(f"_in_{m}")).alias(f"cum_{m}") for m in measures])
 
 
-def score_table(scored: DataFrame, y: str = "label", p: str = "score", by=(), buckets: int = 256) -> DataFrame:
+def score_table(scored: DataFrame, y: str = "label", p: str = "score", by=(), bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """One row per distinct score: positives, negatives and running tp, fp from the top."""
     by = list(by)
     counts = (clean_scores(scored, y, p)
               .groupBy(*by, F.col(p).cast("double").alias("score"))
               .agg(F.count_if(F.col(y) == 1).alias("positives"), F.count_if(F.col(y) != 1).alias("negatives")))
-    rt = running_totals(counts, "score", ["positives", "negatives"], by, descending=True, buckets=buckets)
+    rt = running_totals(counts, "score", ["positives", "negatives"], by, descending=True, bucket_rows=bucket_rows)
     return rt.select(*by, "score", "positives", "negatives",
                      F.col("cum_positives").cast("bigint").alias("tp"),
                      F.col("cum_negatives").cast("bigint").alias("fp"))
@@ -81,7 +86,7 @@ def curve_metrics(table: DataFrame, by=()) -> DataFrame:
     auc_num = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2.0))
     ap_num = F.sum(F.when(F.col("positives") > 0, F.col("positives") * F.col("tp") / (F.col("tp") + F.col("fp"))))
     return table.groupBy(*by).agg(
-        F.when((P > 0) & (N > 0), auc_num / (P * N)).alias("auc_roc"),
+        F.when((P > 0) & (N > 0), auc_num / (P.cast("double") * N)).alias("auc_roc"),
         F.when(P > 0, F.coalesce(ap_num, F.lit(0.0)) / P).alias("auc_pr"),
         P.cast("bigint").alias("P"), N.cast("bigint").alias("N"))
 
@@ -174,23 +179,22 @@ def pr_curve(table: DataFrame, by=()) -> DataFrame:
     return pts.unionByName(closing)
 
 
-def exact_quantiles(table: DataFrame, fractions) -> list:
-    """Exact quantiles of the scores behind a score table, interpolated linearly.
+def exact_quantiles(table: DataFrame, parts: int) -> list:
+    """The scores at fractions 0, 1/parts, ..., 1 behind a score table, interpolated linearly.
 
-    The value at fraction f sits at 0-based position f*(n-1) of the sorted
-    scores; each of the (at most 2 * len(fractions)) needed positions is found
-    in the score table's running counts. Returns a list aligned with
-    ``fractions`` (None when there are no rows).
+    The value at fraction i/parts sits at 0-based position i*(n-1)/parts of the
+    sorted scores, kept in whole numbers; each of the (at most 2 * parts + 2)
+    needed positions is found in the score table's running counts. Returns
+    parts + 1 values (None when there are no rows).
     """
     spark = table.sparkSession
     n = table.agg(F.sum(F.col("positives") + F.col("negatives")).alias("n")).first()["n"] or 0
     if n == 0:
-        return [None] * len(fractions)
+        return [None] * (parts + 1)
     wanted = []
-    for f in fractions:
-        pos = f * (n - 1)
-        lo = int(pos // 1)
-        wanted.append((lo, min(lo + 1, n - 1), pos - lo))
+    for i in range(parts + 1):
+        lo, rest = divmod(i * (n - 1), parts)
+        wanted.append((lo, min(lo + 1, n - 1), rest / parts))
     ks = sorted({k for lo, hi, _ in wanted for k in (lo, hi)})
     positions = spark.createDataFrame([(k,) for k in ks], "k long")
     cnt = F.col("positives") + F.col("negatives")
@@ -212,7 +216,7 @@ def calibration_table(scored: DataFrame, y: str = "label", p: str = "score", n_b
     """
     s = clean_scores(scored, y, p)
     table = table if table is not None else score_table(scored, y, p)
-    edges = exact_quantiles(table, [i / n_bins for i in range(n_bins + 1)])
+    edges = exact_quantiles(table, n_bins)
     edges = sorted(set(e for e in edges if e is not None))
     spark = scored.sparkSession
     schema = "decile int, predicted_mean double, actual_rate double, count bigint"
@@ -225,7 +229,7 @@ def calibration_table(scored: DataFrame, y: str = "label", p: str = "score", n_b
                   F.count(F.lit(1)).alias("count")))
 
 
-def exact_percentiles(df: DataFrame, value: str, fractions, by=(), buckets: int = 256) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, fractions, by=(), bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Exact percentiles of ``value`` per group, interpolated linearly.
 
     The percentile at fraction f is the value at 0-based position f*(n-1) of the
@@ -242,7 +246,7 @@ def exact_percentiles(df: DataFrame, value: str, fractions, by=(), buckets: int
         df = df.withColumn("_all", F.lit(0))
     counts = (df.where(F.col(value).isNotNull())
                 .groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
-    rt = running_totals(counts, "_v", ["_c"], by, descending=False, buckets=buckets, keep_bucket=True)
+    rt = running_totals(counts, "_v", ["_c"], by, descending=False, bucket_rows=bucket_rows, keep_bucket=True)
     ranges = rt.groupBy(*by, "_bucket").agg(F.min(F.col("cum__c") - F.col("_c")).alias("_from"),
                                             F.max("cum__c").alias("_to"))
     sizes = ranges.groupBy(*by).agg(F.max("_to").alias("_n"))

@@ -12,21 +12,14 @@ from pyspark.sql import functions as F
 
 from wardlens.functions import norm_id, plain_decimal_pattern
 
-# Largest key set broadcast to every task; larger sets are joined by shuffle.
-BROADCAST_KEY_LIMIT = 2_000_000
-
 
 def _with_key_set(df: DataFrame, col: Column, keys: DataFrame, key: str, how: str) -> DataFrame:
     """Semi or anti join of ``df`` on ``col`` against the distinct ``keys[key]``.
 
-    The key set is counted first and broadcast only when it holds at most
-    ``BROADCAST_KEY_LIMIT`` keys; otherwise both sides are shuffled and adaptive
-    execution splits any skewed key.
+    Adaptive execution picks the join from measured sizes and splits skewed keys.
     """
     ks = keys.select(F.col(key).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    small = ks.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT
-    right = F.broadcast(ks) if small else ks
-    return df.join(right, col == F.col("_key"), how)
+    return df.join(ks, col == F.col("_key"), how)
 
 
 def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:

@@ -25,7 +25,7 @@ def label_anchor_audit(cohort: DataFrame, days: int = config.READMIT_DAYS) -> Da
     nxt = F.lead("stay_start").over(w)
     s = cohort.select(
         flag(F.datediff(nxt, "stay_end") <= days).alias("from_discharge"),
-        flag(F.datediff(nxt, "stay_start") <= days).alias("from_admission"))
+        flag(F.col("stay_end").isNotNull() & (F.datediff(nxt, "stay_start") <= days)).alias("from_admission"))
     return s.agg(F.count(F.lit(1)).alias("stays"),
                  F.coalesce(F.sum("from_discharge"), F.lit(0)).cast("bigint").alias("positives_from_discharge"),
                  F.coalesce(F.sum("from_admission"), F.lit(0)).cast("bigint").alias("positives_from_admission"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from wardlens import config
 from wardlens.functions import age_at, days_between, flag, norm_id, stable_id
 from wardlens.operators.intervals import merge_intervals
+from wardlens.session import work_dir
 from wardlens.sources import materialize, read_clinical
 
 COHORT_COLUMNS = ["stay_id", "gender_male", "gender_female", "age", "patient_id", "stay_start", "stay_end",
@@ -60,7 +61,7 @@ def build_cohort(patients: DataFrame, encounters: DataFrame, readmit_days: int =
 def readmission_cohort(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: the cohort from the raw patients and encounters tables under ``root``.
 
-    With ``out`` the cohort is written there (overwrite) and read back.
+    The cohort is written to ``out`` (overwrite), by default under the work folder, and read back.
     """
     cohort = build_cohort(read_clinical(spark, root, "patients"), read_clinical(spark, root, "encounters"))
-    return materialize(cohort, out) if out else cohort
+    return materialize(cohort, out or work_dir(spark, "readmission_cohort"))

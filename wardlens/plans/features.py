@@ -32,6 +32,7 @@ from wardlens import config
 from wardlens.functions import flag, mentions, norm_id, parse_plain_decimal
 from wardlens.operators.temporal import day_number, timeline_aggregates
 from wardlens.plans.cohort import build_cohort
+from wardlens.session import work_dir
 from wardlens.sources import materialize, read_clinical
 
 _FOREVER = 1 << 30  # day number standing for an open-ended stop
@@ -71,11 +72,12 @@ def build_utilization(cohort: DataFrame, encounters: DataFrame, careplans: DataF
                       lookback_days: int = config.LOOKBACK_DAYS) -> DataFrame:
     """Prior admissions and ED visits before admission, recency, care plan and readmission cost."""
     stays = _stay_rows(cohort)
+    following = Window.partitionBy("patient_id").orderBy("d")
     anchors = stays.select(
         "stay_id", "patient_id", "d", "zd", "readmit_30d",
         F.lit(1).alias("_stay"),
         F.struct(F.col("d"), F.col("days_til_next_admission").alias("v")).alias("_prev"),
-        F.struct(F.col("d"), F.col("total_stay_cost").alias("v")).alias("_next"),
+        F.lead("total_stay_cost").over(following).alias("_next_cost"),
         F.struct(F.col("d").alias("a"), F.col("zd").alias("z")).alias("_own"))
     ed = emergency_visits_daily(encounters)
     plans = (careplans.where(mentions("description", config.PLAN_WORD) & F.col("start_date").isNotNull()
@@ -92,7 +94,6 @@ def build_utilization(cohort: DataFrame, encounters: DataFrame, careplans: DataF
         F.coalesce(F.sum("_stay").over(back), F.lit(0)).cast("bigint").alias("prior_admissions_180d"),
         F.coalesce(F.sum("_ed").over(back), F.lit(0)).cast("bigint").alias("ed_visits_180d"),
         F.max("_prev").over(w.rangeBetween(Window.unboundedPreceding, -1)).alias("_prev_stay"),
-        F.min("_next").over(w.rangeBetween(1, Window.unboundedFollowing)).alias("_next_stay"),
         F.max("_own").over(w.rangeBetween(Window.unboundedPreceding, 0)).alias("_owner"))
     # A care plan belongs to the latest stay admitted on or before its start;
     # stays of a patient are disjoint, so that is the only stay it can start in.
@@ -108,7 +109,7 @@ def build_utilization(cohort: DataFrame, encounters: DataFrame, careplans: DataF
                     prev_gap.cast("int").alias("days_since_last_admit"),
                     flag(prev_gap.isNotNull()).alias("had_prior_admission"),
                     "has_post_discharge_careplan",
-                    F.when(F.col("readmit_30d") == 1, F.col("_next_stay").v)
+                    F.when(F.col("readmit_30d") == 1, F.col("_next_cost"))
                      .otherwise(F.lit(0)).cast("decimal(18,2)").alias("cost_of_readmission")))
 
 
@@ -254,34 +255,32 @@ def dated_model_features(t: "ClinicalTables") -> DataFrame:
 
 
 def utilization_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: utilization features per stay from the raw tables under ``root``."""
+    """Job: utilization features per stay from the raw tables under ``root``, written to ``out``."""
     t = ClinicalTables(spark, root)
-    return _stored(build_utilization(t.cohort(), t["encounters"], t["careplans"]), out)
+    return materialize(build_utilization(t.cohort(), t["encounters"], t["careplans"]),
+                       out or work_dir(spark, "utilization_features"))
 
 
 def condition_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: condition features per stay from the raw tables under ``root``."""
     t = ClinicalTables(spark, root)
-    return _stored(build_conditions(t.cohort(), t["conditions"], t["observations"]), out)
+    return materialize(build_conditions(t.cohort(), t["conditions"], t["observations"]),
+                       out or work_dir(spark, "condition_features"))
 
 
 def medication_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: medication features per stay from the raw tables under ``root``."""
     t = ClinicalTables(spark, root)
-    return _stored(build_medications(t.cohort(), t["medications"]), out)
+    return materialize(build_medications(t.cohort(), t["medications"]), out or work_dir(spark, "medication_features"))
 
 
 def utilization_horizons(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: look-back counts over several horizons per stay."""
     t = ClinicalTables(spark, root)
-    return _stored(build_horizons(t.cohort(), t["encounters"]), out)
+    return materialize(build_horizons(t.cohort(), t["encounters"]), out or work_dir(spark, "utilization_horizons"))
 
 
 def model_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: the 16-column model-ready table from the raw tables under ``root``."""
-    return _stored(all_feature_tables(ClinicalTables(spark, root))["model_features"], out)
-
-
-def _stored(df: DataFrame, out: str | None) -> DataFrame:
-    """``df`` written to ``out`` (overwrite) and read back when a folder is given."""
-    return materialize(df, out) if out else df
+    return materialize(all_feature_tables(ClinicalTables(spark, root))["model_features"],
+                       out or work_dir(spark, "model_features"))

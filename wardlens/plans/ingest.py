@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import norm_id
-from wardlens.operators.quality import BROADCAST_KEY_LIMIT
 from wardlens.sources import materialize, read_clinical
 from wardlens.sources.schemas import CONFORM_DROPS, RAW_KEYS
 from wardlens.session import work_dir
@@ -35,53 +34,57 @@ ID_COLUMNS = ("id", "patient_id", "encounter_id")
 def _missing_ref(df: DataFrame, col: str, parent: DataFrame) -> DataFrame:
     """Add ``_miss_<col>``: true when a non-null ``col`` names no parent id."""
     ids = parent.select(F.col("id").alias(f"_p_{col}")).distinct()
-    small = ids.limit(BROADCAST_KEY_LIMIT + 1).count() <= BROADCAST_KEY_LIMIT
-    right = F.broadcast(ids) if small else ids
-    j = df.join(right, F.col(col) == F.col(f"_p_{col}"), "left")
+    j = df.join(ids, F.col(col) == F.col(f"_p_{col}"), "left")
     return j.withColumn(f"_miss_{col}", F.col(col).isNotNull() & F.col(f"_p_{col}").isNull()).drop(f"_p_{col}")
 
 
-def conform_table(name: str, raw: DataFrame, written: dict):
-    """(conformed rows, quarantined rows with a reason, rows after dropping repeats)."""
+def judged_rows(name: str, raw: DataFrame, written: dict) -> DataFrame:
+    """The rows left after dropping repeats, with ``_reason``: why a row is quarantined, or null."""
     df = raw.select(*[norm_id(c).alias(c) if c in ID_COLUMNS else F.col(c) for c in raw.columns])
     reasons = []
     if name in RAW_KEYS:
         key = RAW_KEYS[name]
-        # One shuffle by key serves both the repeat removal and the version count.
-        df = df.repartition(key).dropDuplicates()
-        df = df.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+        # One shuffle serves both the repeat removal and the version count. Rows without a key are
+        # quarantined one by one, so they are dealt out by their content instead of together.
+        df = df.withColumn("_spread", F.when(F.col(key).isNull(), F.xxhash64(*df.columns)))
+        df = df.repartition(key, "_spread").dropDuplicates()
+        df = df.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key, "_spread")))
         reasons += [(F.col(key).isNull(), "null key"), (F.col("_versions") > 1, "conflicting key")]
-    deduped = df
     for col, parent in (("patient_id", "patients"), ("encounter_id", "encounters")):
         if col in df.columns and parent in written:
             df = _missing_ref(df, col, written[parent])
             reasons.append((F.col(f"_miss_{col}"), f"orphan {col}"))
-    reason = None
-    for cond, text in reasons:
-        reason = F.when(cond, F.lit(text)) if reason is None else reason.when(cond, F.lit(text))
-    df = df.withColumn("_reason", reason if reason is not None else F.lit(None).cast("string"))
-    helper = [c for c in df.columns if c.startswith("_") and c != "_reason"]
-    df = df.drop(*helper)
-    # Repeats and conflicts are judged on whole rows; the conformed table then drops its columns.
-    good = df.where(F.col("_reason").isNull()).drop("_reason", *CONFORM_DROPS.get(name, ()))
+    reason = F.lit(None).cast("string")
+    for cond, text in reversed(reasons):
+        reason = F.when(cond, F.lit(text)).otherwise(reason)
+    return df.select(*raw.columns, reason.alias("_reason"))
+
+
+def conformed_rows(name: str, judged: DataFrame) -> DataFrame:
+    """The rows without a reason, minus the columns that the conformed table drops; some tables gain a row id."""
+    good = judged.where(F.col("_reason").isNull()).drop("_reason", *CONFORM_DROPS.get(name, ()))
     if name in ROW_ID_TABLES:
         good = good.select(F.monotonically_increasing_id().alias("id"), *good.columns)
-    bad = df.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return good, bad, deduped
+    return good
 
 
 def ingest(tables: dict, out: str) -> DataFrame:
-    """Conform ``tables`` into ``out/conformed/<t>`` and ``out/quarantine/<t>``; return the load summary."""
+    """Conform ``tables`` into ``out/conformed/<t>`` and ``out/quarantine/<t>``; return the load summary.
+
+    Each table is judged once and stored under ``out/judged/<t>``; both outputs
+    and all counts come from there.
+    """
     spark = next(iter(tables.values())).sparkSession
     written, rows = {}, []
     for name in INGEST_ORDER:
         raw = tables[name]
-        good, bad, deduped = conform_table(name, raw, written)
+        judged = materialize(judged_rows(name, raw, written), f"{out}/judged/{name}")
+        written[name] = materialize(conformed_rows(name, judged), f"{out}/conformed/{name}")
+        materialize(judged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+                    f"{out}/quarantine/{name}")
         rows_read = raw.count()
-        after_repeats = deduped.count() if name in RAW_KEYS else rows_read
-        written[name] = materialize(good, f"{out}/conformed/{name}")
-        quarantined = materialize(bad, f"{out}/quarantine/{name}").count()
-        rows.append((name, rows_read, rows_read - after_repeats, quarantined, written[name].count()))
+        left, quarantined = judged.agg(F.count(F.lit(1)), F.count("_reason")).first()
+        rows.append((name, rows_read, rows_read - left, quarantined, left - quarantined))
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, repeats_dropped bigint, rows_quarantined bigint, "
               "rows_written bigint")

@@ -32,7 +32,7 @@ from wardlens.operators import evaluation as ev
 from wardlens.operators.evaluation import exact_percentiles, running_totals
 from wardlens.operators.profiling import long_values
 from wardlens.plans.features import ClinicalTables, all_feature_tables
-from wardlens.session import work_dir
+from wardlens.session import shared_folder, work_dir
 from wardlens.sources import materialize
 
 RAW_FEATURES = ["prior_admissions_180d", "ed_visits_180d", "days_since_last_admit", "had_prior_admission", "los",
@@ -124,8 +124,7 @@ def imputation_report(design: DataFrame, medians: DataFrame, cols=RAW_FEATURES)
 # Pipelines --------------------------------------------------------------------------------
 
 def _fill_sql(values: dict) -> str:
-    cols = ", ".join(f"coalesce(`{c}`, {float(v)!r}) AS `{c}`" if v is not None else f"`{c}`"
-                     for c, v in values.items())
+    cols = ", ".join(f"coalesce(`{c}`, {float(v)!r}) AS `{c}`" for c, v in values.items())
     rest = ", ".join(f"`{c}`" for c in ("stay_id", "patient_id", LABEL, "split"))
     return f"SELECT {rest}, {cols} FROM __THIS__"
 
@@ -148,7 +147,8 @@ def random_forest_pipeline(params: dict | None = None) -> Pipeline:
 
 def logistic_pipeline(medians: dict, params: dict | None = None) -> Pipeline:
     p = dict(LR_PARAMS, **(params or {}))
-    fill = {c: medians.get(c) for c in RAW_FEATURES}
+    # An input that is null on every train row has no median and carries nothing: a constant stands in.
+    fill = {c: 0.0 if medians.get(c) is None else medians[c] for c in RAW_FEATURES}
     fill.update({c: 0.0 for c in AGE_DUMMIES})
     return Pipeline(stages=[SQLTransformer(statement=_fill_sql(fill)),
                             VectorAssembler(inputCols=INPUTS, outputCol="raw_features"),
@@ -205,6 +205,8 @@ class ModelingRun:
     def __init__(self, spark: SparkSession, root: str, out: str | None = None):
         self.spark, self.root = spark, root
         self.out = (out or work_dir(spark, "modeling")).rstrip("/")
+        # Runs without a folder of their own share one history, so it grows from run to run.
+        self.history = f"{self.out}/history" if out else shared_folder(spark, "experiment_history")
         self.features = all_feature_tables(ClinicalTables(spark, root))
         design = patient_split(design_matrix(self.features["model_features"]))
         # Stored once: every model, report and audit below reads the same rows.
@@ -227,13 +229,12 @@ class ModelingRun:
                 "logistic": lambda: logistic_pipeline(self.medians(), params)}[kind]()
         return pipe.fit(train)
 
-    def train_and_record(self, kind: str, params: dict | None = None) -> DataFrame:
+    def train_and_record(self, kind: str, params: dict | None = None, run_id: str | None = None) -> DataFrame:
         model = self.fit(kind, params)
         path = f"{self.out}/models/{kind}"
         model.write().overwrite().save(path)
         scores = materialize(score_with(PipelineModel.load(path), self.design), f"{self.out}/scores/{kind}")
-        append_history(self.spark, f"{self.out}/history", kind, uuid.uuid4().hex, params or {},
-                       test_metrics(scores))
+        append_history(self.spark, self.history, kind, run_id or uuid.uuid4().hex, params or {}, test_metrics(scores))
         return scores
 
 
@@ -269,18 +270,13 @@ def score_stays(spark: SparkSession, root: str, model_path: str | None = None, o
 
 
 def compare_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: train the three classifiers and compare their test metrics; appended to the history."""
+    """Job: train the three classifiers under one run id; returns the rows that this run added to the history."""
     run = ModelingRun(spark, root, out)
     run_id = uuid.uuid4().hex
-    rows = []
     for kind, params in (("boosted_trees", GBT_PARAMS), ("logistic", LR_PARAMS), ("random_forest", RF_PARAMS)):
-        scores = run.train_and_record(kind, params).withColumn("model", F.lit(kind))
-        rows.append(scores)
-    allscores = rows[0].unionByName(rows[1]).unionByName(rows[2])
-    m = test_metrics(allscores, by=["model"]).withColumn("run_id", F.lit(run_id))
-    out_rows = m.select("model", "run_id", F.col("test_stays").cast("bigint"), "auc_roc", "auc_pr", "brier_score")
-    out_rows.write.mode("append").parquet(f"{run.out}/comparisons")
-    return out_rows
+        run.train_and_record(kind, params, run_id)
+    return spark.read.parquet(run.history).where(F.col("run_id") == run_id).select(
+        "model", "run_id", F.col("test_stays").cast("bigint").alias("test_stays"), "auc_roc", "auc_pr", "brier_score")
 
 
 def feature_imputation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -393,42 +389,68 @@ class AveragePrecisionEvaluator(Evaluator):
         return True
 
 
-def random_search(run: ModelingRun, candidates=(3, 2), stages=(("maxDepth", "stepSize"), ("maxIter",)),
-                  k: int = 3, seed: int = config.SPLIT_SEED) -> DataFrame:
-    """Staged random search over boosted-tree settings, scored by patient-disjoint CV average precision.
+# Values that the search draws from, in order, so that neighbours are close settings.
+SEARCH_SPACE = {"maxDepth": [2, 3, 4, 5, 6], "stepSize": [0.05, 0.1, 0.15, 0.2, 0.3], "maxIter": [20, 30, 40, 60]}
 
-    Each stage samples its number of ``candidates`` settings of its parameters
-    (the others fixed at the best so far) and keeps the best mean fold score.
-    Folds come from ``stratified_folds``, so no patient is in two folds; the
-    folds of one candidate are fitted concurrently as separate Spark jobs.
+
+def search_stage(stage: int, n: int, best: dict, tried: list[dict], rng: random.Random) -> list[dict]:
+    """Up to ``n`` new settings: anywhere in the space at first, then one step from ``best`` at most per parameter."""
+    def near(name: str) -> list:
+        values = SEARCH_SPACE[name]
+        at = min(range(len(values)), key=lambda i: abs(values[i] - best[name]))
+        return values if stage == 0 else values[max(0, at - 1):at + 2]
+
+    new = [dict(best, **dict(zip(SEARCH_SPACE, pick))) for pick in itertools.product(*map(near, SEARCH_SPACE))]
+    new = [p for p in new if p not in tried]
+    return rng.sample(new, min(n, len(new)))
+
+
+def random_search(run: ModelingRun, settings=(3, 2), folds: int = 5, seed: int = config.SPLIT_SEED) -> DataFrame:
+    """Staged random search over boosted-tree settings, judged by patient-disjoint average precision.
+
+    ``settings`` gives the number of settings tried per stage; the first stage
+    begins with the default one, later stages stay near the best so far. Each
+    setting is fitted once per fold of the train stays, its folds concurrently,
+    and judged by the mean over the folds. One row per setting, in the order
+    tried: stage, params, cv_average_precision, won (the highest, earliest on a tie).
     """
-    spark = run.spark
-    space = {"maxDepth": [2, 3, 4, 5], "stepSize": [0.05, 0.1, 0.2], "maxIter": [20, 40]}
-    rng = random.Random(seed)
     train = run.design.where(F.col("split") == "train")
-    folds = stratified_folds(train.select("stay_id", "patient_id", LABEL), k, seed).select("stay_id", "fold")
-    data = train.join(folds, "stay_id")
-    best = dict(GBT_PARAMS)
-    results = []
+    dealt = stratified_folds(train.select("stay_id", "patient_id", LABEL), folds, seed).select("stay_id", "fold")
+    data = materialize(train.join(dealt, "stay_id"), f"{run.out}/search_folds")
     evaluator = AveragePrecisionEvaluator()
-    def fold_score(params, f):
-        fit_on = data.where(F.col("fold") != f).withColumn("split", F.lit("train"))
-        model = boosted_trees_pipeline(params).fit(fit_on)
-        return evaluator.evaluate(model.transform(data.where(F.col("fold") == f)))
-
-    for stage_no, names in enumerate(stages):
-        grid = list(itertools.product(*[space[n] for n in names]))
-        picks = rng.sample(grid, min(candidates[stage_no], len(grid)))
-        for pick in picks:
-            params = dict(best, **dict(zip(names, pick)))
-            with ThreadPoolExecutor(max_workers=k) as pool:
-                fold_scores = list(pool.map(lambda f: fold_score(params, f), range(k)))
-            results.append((stage_no, json.dumps(params, sort_keys=True), sum(fold_scores) / k))
-        stage_best = max((r for r in results if r[0] == stage_no), key=lambda r: r[2])
-        best = json.loads(stage_best[1])
-    return spark.createDataFrame(results, "stage int, params string, cv_average_precision double")
-
-
-def random_search_tuning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: staged random search of boosted-tree settings with patient-disjoint CV."""
-    return random_search(ModelingRun(spark, root, out))
+
+    def fold_score(params: dict, fold: int) -> float:
+        model = boosted_trees_pipeline(params).fit(data.where(F.col("fold") != fold))
+        return evaluator.evaluate(model.transform(data.where(F.col("fold") == fold)))
+
+    rng, best, results = random.Random(seed), dict(GBT_PARAMS), []
+    for stage, n in enumerate(settings):
+        tried = [params for _, params, _ in results]
+        picks = search_stage(stage, n, best, tried, rng) if stage else \
+            [best, *search_stage(0, n - 1, best, [best], rng)]
+        for params in picks:
+            with ThreadPoolExecutor(max_workers=folds) as pool:
+                scores = list(pool.map(lambda fold: fold_score(params, fold), range(folds)))
+            results.append((stage, params, sum(scores) / folds))
+        best = max(results, key=lambda r: r[2])[1]
+    return run.spark.createDataFrame(
+        [(stage, json.dumps(params, sort_keys=True), score, params == best) for stage, params, score in results],
+        "stage int, params string, cv_average_precision double, won boolean")
+
+
+def random_search_tuning(spark: SparkSession, root: str, out: str | None = None, settings=(3, 2),
+                         folds: int = 5) -> DataFrame:
+    """Job: staged random search of boosted-tree settings with patient-disjoint folds."""
+    return random_search(ModelingRun(spark, root, out), settings, folds)
+
+
+def tuned_boosted_trees(spark: SparkSession, root: str, out: str | None = None, settings=(3, 2),
+                        folds: int = 5) -> DataFrame:
+    """Job: search for the best boosted-tree setting, fit it on all train stays, save it and score every stay.
+
+    The settings tried are written under ``out/search``.
+    """
+    run = ModelingRun(spark, root, out)
+    tried = materialize(random_search(run, settings, folds), f"{run.out}/search")
+    best = json.loads(tried.where("won").first()["params"])
+    return run.train_and_record("boosted_trees", best).select("stay_id", "split", LABEL, "score")

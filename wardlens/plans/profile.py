@@ -16,6 +16,7 @@ from wardlens.plans.features import (
     build_conditions,
     build_horizons,
 )
+from wardlens.session import stored_once, work_dir
 
 MODEL_INPUTS = ["age", "prior_admissions_180d", "ed_visits_180d", "days_since_last_admit", "had_prior_admission",
                 "los", "has_post_discharge_careplan", "active_conditions", "has_diabetes", "has_heart_failure",
@@ -33,7 +34,7 @@ def _features(spark, root):
 
 def _stored_model_features(spark, root) -> DataFrame:
     """The model-ready table stored once, for profiles that read it in several passes."""
-    return _features(spark, root)["model_features"].checkpoint(eager=True)
+    return stored_once(_features(spark, root)["model_features"])
 
 
 def describe_of(mf: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def profile_tables(spark: SparkSession, root: str) -> dict:
     t = ClinicalTables(spark, root)
     f = all_feature_tables(t)
     # Nine of the tables read the model-ready table: store it once.
-    mf = f["model_features"].checkpoint(eager=True)
+    mf = stored_once(f["model_features"])
     f["model_features"] = mf
     return {
         "table_shapes": shapes_of(f),
@@ -108,7 +109,7 @@ def gender_flag_totals(spark: SparkSession, root: str) -> DataFrame:
 def box_stats_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     """Job: box-plot statistics by readmission outcome."""
     f = _features(spark, root)
-    f["model_features"] = f["model_features"].checkpoint(eager=True)
+    f["model_features"] = stored_once(f["model_features"])
     return box_stats_of(f)
 
 
@@ -174,5 +175,4 @@ def write_profile(tables: dict, out: str) -> DataFrame:
 
 def feature_profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: write the full exploratory profile as CSV report tables; returns the listing."""
-    from wardlens.session import work_dir
     return write_profile(profile_tables(spark, root), out or work_dir(spark, "feature_profile"))

@@ -8,34 +8,31 @@ tables registered as views under their names.
 
 # Shared CTEs: the cohort and the normalized event tables.
 COHORT_CTES = r"""
-enc_inpatient AS (
+visits AS (
   SELECT DISTINCT id, lower(trim(patient_id)) AS patient_id, start_date, stop_date, total_claim_cost
   FROM encounters
   WHERE encounter_class = 'inpatient' AND start_date IS NOT NULL AND patient_id IS NOT NULL
 ),
-enc_daily AS (
-  SELECT patient_id, start_date, max(stop_date) AS stop_date, sum(total_claim_cost) AS cost
-  FROM enc_inpatient GROUP BY patient_id, start_date
+-- A day opens a stay when no visit that began earlier reaches it.
+openings AS (
+  SELECT DISTINCT patient_id, start_date AS opened FROM visits v
+  WHERE NOT EXISTS (SELECT 1 FROM visits e WHERE e.patient_id = v.patient_id
+                    AND e.start_date < v.start_date AND e.stop_date >= v.start_date)
 ),
-enc_flagged AS (
-  SELECT *, CASE WHEN start_date <= max(stop_date) OVER (
-              PARTITION BY patient_id ORDER BY start_date
-              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS opens
-  FROM enc_daily
+-- A visit belongs to the latest opening on or before its start.
+placed AS (
+  SELECT v.*, (SELECT max(o.opened) FROM openings o
+               WHERE o.patient_id = v.patient_id AND o.opened <= v.start_date) AS stay_start
+  FROM visits v
 ),
-enc_grouped AS (
-  SELECT *, sum(opens) OVER (PARTITION BY patient_id ORDER BY start_date
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
-  FROM enc_flagged
-),
-merged AS (
-  SELECT patient_id, min(start_date) AS stay_start, max(stop_date) AS stay_end, sum(cost) AS total_stay_cost
-  FROM enc_grouped GROUP BY patient_id, island
+stays AS (
+  SELECT patient_id, stay_start, max(stop_date) AS stay_end, sum(total_claim_cost) AS total_stay_cost
+  FROM placed GROUP BY patient_id, stay_start
 ),
 gapped AS (
-  SELECT *, CAST(date_diff('day', stay_end, lead(stay_start) OVER (
-              PARTITION BY patient_id ORDER BY stay_start)) AS INTEGER) AS days_til_next_admission
-  FROM merged
+  SELECT s.*, CAST((SELECT min(n.stay_start) FROM stays n WHERE n.patient_id = s.patient_id
+                    AND n.stay_start > s.stay_start) - s.stay_end AS INTEGER) AS days_til_next_admission
+  FROM stays s
 ),
 cohort AS (
   SELECT md5(g.patient_id || ':' || strftime(g.stay_start, '%Y-%m-%d')) AS stay_id,

@@ -20,7 +20,7 @@ from wardlens.operators import economics as eco
 from wardlens.operators import evaluation as ev
 from wardlens.operators.profiling import ordered
 from wardlens.plans.features import ClinicalTables, dated_model_features
-from wardlens.session import checkpoint_root
+from wardlens.session import stored_once
 
 
 def rule_score() -> F.Column:
@@ -41,8 +41,7 @@ def _scores(spark: SparkSession, root: str, passes: int = 1) -> DataFrame:
     """The narrow score table; stored once in the checkpoint folder when a report reads it in several passes."""
     scored = scored_stays(dated_model_features(ClinicalTables(spark, root)))
     if passes > 1:
-        checkpoint_root(spark)
-        scored = scored.checkpoint(eager=True)
+        scored = stored_once(scored)
     return scored
 
 
@@ -61,7 +60,7 @@ def summary_metrics_of(scored: DataFrame, threshold: int = 10) -> DataFrame:
     tp = F.coalesce(F.sum(F.when(flagged, pos)), F.lit(0))
     fp = F.coalesce(F.sum(F.when(flagged, neg)), F.lit(0))
     row = t.agg(
-        F.when((P > 0) & (N > 0), F.sum(neg * (F.col("tp") - pos / 2.0)) / (P * N)).alias("auc_roc"),
+        F.when((P > 0) & (N > 0), F.sum(neg * (F.col("tp") - pos / 2.0)) / (P.cast("double") * N)).alias("auc_roc"),
         F.when(P > 0, F.coalesce(F.sum(F.when(pos > 0, pos * F.col("tp") / (F.col("tp") + F.col("fp")))),
                                  F.lit(0.0)) / P).alias("auc_pr"),
         ratio(F.sum(pos * F.pow(F.lit(1.0) - sc, 2) + neg * F.pow(sc, 2)), P + N).alias("brier_score"),
@@ -161,17 +160,21 @@ REPORT_ORDER = {
 }
 
 
+GROWING = ("predictions", "pr_curve")
+
+
 def export_reports(tables: dict, root: str) -> dict:
     """Write each report table as CSV with a header under ``root/<name>``.
 
-    Small tables go to one file, in reading order, for dashboards; the per-stay
-    predictions keep their partitioning, since they grow with the data.
+    Small tables go to one file, in reading order, for dashboards. The per-stay
+    predictions and the curve's points grow with the data, so they are written in
+    parallel; the curve's files follow each other in threshold order.
     """
     written = {}
     for name, df in tables.items():
         if name in REPORT_ORDER:
             df = ordered(df, REPORT_ORDER[name])
-        out = df if name == "predictions" else df.coalesce(1)
+        out = df if name in GROWING else df.coalesce(1)
         path = f"{root.rstrip('/')}/{name}"
         out.write.mode("overwrite").option("header", True).csv(path)
         written[name] = path

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, ANSI arithmetic, adaptive execution.
 RECOMMENDED_CONF = {
@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -57,6 +59,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for jobs that read it several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder that all sessions with the same ``spark.checkpoint.dir`` share."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/wardlens/{name}"
+
+
 def work_dir(spark: SparkSession, name: str, unique: bool = True) -> str:
     """A folder under the checkpoint root for one job's written tables."""
     suffix = f"{name}-{uuid.uuid4().hex[:12]}" if unique else name

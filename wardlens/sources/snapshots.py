@@ -1,8 +1,8 @@
 """Written tables and partitioned CSV snapshots.
 
 A snapshot folder is labelled ``year=YYYY/month=MM`` by the export run, not by
-the data. Writing uses dynamic partition overwrite, so a rerun for one month
-replaces that folder and leaves every other month untouched. Reading filters on
+the data. A rerun for one month replaces that folder and leaves every other
+month untouched. Reading filters on
 the partition columns, so Spark lists and scans only the requested folder.
 """
 
@@ -41,16 +41,12 @@ def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 def export_snapshot(df: DataFrame, root: str, year: int, month: int) -> str:
     """Write ``df`` as CSV with a header under ``root/year=YYYY/month=MM``.
 
-    Returns the folder written. Only that folder is replaced on a rerun.
+    Returns the folder written. A rerun replaces that folder, also by an empty
+    table, and leaves every other month untouched.
     """
-    out = (df.withColumn("year", F.lit(f"{int(year):04d}"))
-             .withColumn("month", F.lit(f"{int(month):02d}")))
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("year", "month")
-        .csv(root))
-    return f"{root.rstrip('/')}/year={int(year):04d}/month={int(month):02d}"
+    folder = f"{root.rstrip('/')}/year={int(year):04d}/month={int(month):02d}"
+    df.drop("year", "month").write.mode("overwrite").option("header", True).csv(folder)
+    return folder
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: StructType, year: int, month: int) -> DataFrame:

@@ -2,35 +2,23 @@
 
 The stream is read from a landing folder in the raw encounter schema and
 conformed (ids trimmed and lower-cased, payer and provider columns dropped).
-Each row gets a SHA-256 digest of its conformed values. A stateful operator
-keyed by id (``applyInPandasWithState``) keeps, in Spark's state store, the
-digest of the first row accepted for each id, so every batch is classified
-against the whole stream's history at the cost of the batch alone:
-
-* a row with a null id goes to the quarantine;
-* a row repeating an accepted row exactly (same digest), however late, is
-  dropped;
-* a row whose id is already held by a different row, or by another row of the
-  same batch, goes to the quarantine as a conflicting id;
-* the rest are accepted and appended to the conformed table by ``foreachBatch``.
+Each row gets a SHA-256 digest of its whole raw content with ids normalized.
+Spark's state store remembers every (id, digest), so a row delivered again,
+however late, is dropped at the cost of the batch alone. Rows without an id go
+to the quarantine; the rest are appended to the conformed table.
 
-Each batch writes its own ``batch_id=N`` folders with overwrite, so a batch
-replayed after a restart replaces its own output instead of doubling it; the
-checkpoint keeps the source offsets and the deduplication state. The final
-table is the conformed rows minus every id that ever conflicted, which does not
+An id with two different rows is a conflict. Conflicts are found when the table
+is read, as ids with more than one remembered row, so the result does not
 depend on batch sizes, arrival order or restarts.
+
+Each batch writes its own ``batch_id=N`` folders with overwrite, so a batch
+replayed after a restart replaces its own output instead of doubling it.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StringType, StructField, StructType
 
 from wardlens.functions import norm_id
 from wardlens.session import work_dir
@@ -38,40 +26,13 @@ from wardlens.sources.schemas import CONFORM_DROPS, ENCOUNTERS
 
 KEPT = [f.name for f in ENCOUNTERS.fields if f.name not in CONFORM_DROPS["encounters"]]
 
-# The per-group function travels with each task by value; executors need pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def conform_stream(raw: DataFrame) -> DataFrame:
-    """Conformed encounter columns plus ``_digest``, a SHA-256 of the whole conformed row."""
-    conformed = raw.select(*[norm_id(c).alias(c) if c in ("id", "patient_id") else F.col(c) for c in KEPT])
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in KEPT]
-    return conformed.withColumn("_digest", F.sha2(F.concat_ws("\u0001", *parts), 256))
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def classify(key, batches, state):
-    """Per id: drop exact repeats, flag conflicts, accept the first version (runs per group on executors)."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if key[0] is None:
-        yield pdf.assign(_status="null id")
-        return
-    seen, conflicted = (state.get if state.exists else (None, False))
-    fresh = pdf.drop_duplicates("_digest")
-    fresh = fresh[fresh["_digest"] != seen] if seen is not None else fresh
-    if fresh.empty:
-        return
-    if seen is None and len(fresh) == 1 and not conflicted:
-        state.update((fresh["_digest"].iloc[0], False))
-        yield fresh.assign(_status="accepted")
-        return
-    state.update((seen if seen is not None else fresh["_digest"].iloc[0], True))
-    yield fresh.assign(_status="conflicting id")
+    """Conformed encounter columns plus ``_digest``, a SHA-256 of the whole raw row with ids normalized."""
+    whole = raw.select(*[norm_id(f.name).alias(f.name) if f.name in ("id", "patient_id") else F.col(f.name)
+                         for f in ENCOUNTERS.fields])
+    parts = [F.coalesce(F.col(f.name).cast("string"), F.lit("\u0000")) for f in ENCOUNTERS.fields]
+    return whole.select(*KEPT, F.sha2(F.concat_ws("\u0001", *parts), 256).alias("_digest"))
 
 
 def write_batch(out: str):
@@ -80,14 +41,10 @@ def write_batch(out: str):
     Each batch replaces its own ``batch_id=N`` folders, so a replayed batch
     never doubles rows.
     """
-    conformed_root, quarantine_root = f"{out}/conformed", f"{out}/quarantine"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        rows.where(F.col("_status") == "accepted").select(*KEPT) \
-            .write.mode("overwrite").parquet(f"{conformed_root}/batch_id={batch_id}")
-        rows.where(F.col("_status") != "accepted").select(*KEPT, F.col("_status").alias("reason")) \
-            .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+        rows.where(F.col("id").isNotNull()).write.mode("overwrite").parquet(f"{out}/conformed/batch_id={batch_id}")
+        rows.where(F.col("id").isNull()).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         rows.unpersist()
 
     return handle
@@ -99,25 +56,29 @@ def start_encounter_stream(spark: SparkSession, landing: str, out: str, checkpoi
     reader = spark.readStream.schema(ENCOUNTERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    conformed = conform_stream(reader.parquet(landing))
-    out_schema = StructType(list(conformed.schema.fields) + [StructField("_status", StringType())])
-    classified = conformed.groupBy("id").applyInPandasWithState(
-        classify, out_schema, "digest string, conflicted boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = (classified.writeStream.foreachBatch(write_batch(out.rstrip("/")))
+    fresh = conform_stream(reader.parquet(landing)).dropDuplicates(["id", "_digest"])
+    writer = (fresh.writeStream.foreachBatch(write_batch(out.rstrip("/")))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _conflicting(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("id")
+
+
 def ingested_encounters(spark: SparkSession, out: str) -> DataFrame:
     """The conformed encounters so far: one row per id, conflicting ids left out."""
-    conformed = spark.read.parquet(f"{out}/conformed").select(*KEPT)
-    quarantine_root = f"{out}/quarantine"
-    if not _path_exists(spark, quarantine_root):
-        return conformed
-    bad = (spark.read.parquet(quarantine_root).where(F.col("reason") == "conflicting id")
-           .select("id").distinct())
-    return conformed.join(bad, "id", "left_anti")
+    rows = spark.read.parquet(f"{out}/conformed").select(*KEPT)
+    return rows.join(_conflicting(rows), "id", "left_anti")
+
+
+def quarantined_encounters(spark: SparkSession, out: str) -> DataFrame:
+    """Rows kept out of the table so far, with the reason: a null id, or an id that different rows share."""
+    rows = spark.read.parquet(f"{out}/conformed").select(*KEPT)
+    unnamed = spark.read.parquet(f"{out}/quarantine").select(*KEPT, F.lit("null id").alias("reason"))
+    return rows.join(_conflicting(rows), "id", "left_semi").withColumn("reason", F.lit("conflicting id")) \
+        .unionByName(unnamed)
 
 
 def encounter_stream_ingest(spark: SparkSession, root: str, out: str | None = None,
