@@ -29,10 +29,14 @@ TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
-    """Text and domain (good, poor or toxic) of at most ``most`` labelled documents, chosen by a hash of their id."""
+    """Text and domain (good, poor or toxic) of about ``most`` labelled documents, chosen by a hash of their id.
+
+    With fewer labels all are taken. Labels of one document count once.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    chosen = (labels.select("doc_id", domain.alias("domain")).filter("doc_id IS NOT NULL AND domain IS NOT NULL")
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    named = labels.select("doc_id", domain.alias("domain")).filter("doc_id IS NOT NULL AND domain IS NOT NULL")
+    share = min(1.0, most / max(1, named.count()))
+    chosen = named.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "domain")
 
 

@@ -20,8 +20,8 @@ from wardlens.llm.common import read_table, stored
 SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SAMPLE_DOCUMENTS = 1000
-SAMPLE_PASSES = 8
+SAMPLE_DOCUMENTS = 500
+SAMPLE_PASSES = 16
 
 # Each rule names what it rejects. Thresholds follow published web-text filters.
 RULES = {
@@ -73,9 +73,14 @@ def base_failed() -> Column:
 
 
 def rule_order(docs: DataFrame, rules: dict[str, str], text: str = "text") -> list[str]:
-    """Rule names by rejections per second on a bounded sample, best first."""
-    sample = stored(measured(docs.select(text).limit(SAMPLE_DOCUMENTS), text).drop("row").filter(~base_failed()),
-                    "rule-sample")
+    """Rule names by rejections per second on a bounded sample, best first.
+
+    The sample is the first ``SAMPLE_DOCUMENTS`` rows, so only as many files are
+    opened as hold them.
+    """
+    first = docs.select(F.col(text).cast("string").alias("text")).take(SAMPLE_DOCUMENTS)
+    drawn = docs.sparkSession.createDataFrame([(r.text,) for r in first], "text string")
+    sample = stored(measured(drawn).drop("row").filter(~base_failed()), "rule-sample")
     passes = sample.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_PASSES))))
 
     def timed(condition: str) -> tuple[float, int]:
