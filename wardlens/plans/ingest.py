@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions import norm_id
+from wardlens.plans.csv_ingest import typed_export
 from wardlens.sources import materialize, read_clinical
 from wardlens.sources.schemas import CONFORM_DROPS, RAW_KEYS
 from wardlens.session import work_dir
@@ -94,7 +95,12 @@ def read_conformed(spark: SparkSession, out: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{out}/conformed/{name}")
 
 
-def clinical_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Job: load, validate and conform the six raw tables under ``root``; return the load summary."""
+def clinical_ingest(spark: SparkSession, root: str, out: str | None = None, csv: bool = False) -> DataFrame:
+    """Job: load, validate and conform the six raw tables under ``root``; return the load summary.
+
+    With ``csv`` the raw tables are the records system's CSV files.
+    """
+    out = out or work_dir(spark, "clinical_ingest")
+    root = typed_export(spark, root, out) if csv else root
     tables = {t: read_clinical(spark, root, t) for t in INGEST_ORDER}
-    return ingest(tables, out or work_dir(spark, "clinical_ingest"))
+    return ingest(tables, out)

@@ -17,6 +17,7 @@ from wardlens.plans.features import (
     build_horizons,
 )
 from wardlens.session import stored_once, work_dir
+from wardlens.sources import materialize
 
 MODEL_INPUTS = ["age", "prior_admissions_180d", "ed_visits_180d", "days_since_last_admit", "had_prior_admission",
                 "los", "has_post_discharge_careplan", "active_conditions", "has_diabetes", "has_heart_failure",
@@ -49,10 +50,8 @@ def box_stats_of(f: dict) -> DataFrame:
     return pr.box_stats(stays, "readmit_30d", BOX_FEATURES)
 
 
-def means_of(f: dict, t: ClinicalTables) -> DataFrame:
-    cohort = f["cohort"]
-    h = build_horizons(cohort, t["encounters"])
-    stays = (cohort.select("stay_id", "readmit_30d").join(h, "stay_id", "left")
+def means_of(f: dict, horizons: DataFrame) -> DataFrame:
+    stays = (f["cohort"].select("stay_id", "readmit_30d").join(horizons, "stay_id", "left")
                    .join(f["condition_features"].select("stay_id", "has_diabetes", "has_heart_failure"),
                          "stay_id", "left"))
     return pr.means_by(stays, "readmit_30d", OUTCOME_MEANS)
@@ -69,8 +68,13 @@ def profile_tables(spark: SparkSession, root: str) -> dict:
     t = ClinicalTables(spark, root)
     f = all_feature_tables(t)
     # Nine of the tables read the model-ready table: store it once.
-    mf = stored_once(f["model_features"])
-    f["model_features"] = mf
+    f["model_features"] = stored_once(f["model_features"])
+    return profile_of(f, build_horizons(f["cohort"], t["encounters"]))
+
+
+def profile_of(f: dict, horizons: DataFrame) -> dict:
+    """Every profile table from the feature tables and the look-back horizons, as lazy plans."""
+    mf = f["model_features"]
     return {
         "table_shapes": shapes_of(f),
         "describe_features": describe_of(mf),
@@ -79,7 +83,7 @@ def profile_tables(spark: SparkSession, root: str) -> dict:
         "age_histogram": pr.histogram(mf, "age", 30),
         "gender_flag_totals": pr.flag_totals(f["cohort"], ["gender_male", "gender_female"]),
         "box_stats_by_outcome": box_stats_of(f),
-        "means_by_outcome": means_of(f, t),
+        "means_by_outcome": means_of(f, horizons),
         "target_correlation": pr.target_correlation(mf, "readmit_30d", MODEL_INPUTS),
         "correlation_matrix": pr.correlation_matrix(mf, MODEL_INPUTS + ["readmit_30d"]),
         "approx_feature_quantiles": pr.approx_quantiles(mf, MODEL_INPUTS, QUANTILE_FRACTIONS),
@@ -118,7 +122,7 @@ def means_by_outcome(spark: SparkSession, root: str) -> DataFrame:
     t = ClinicalTables(spark, root)
     cohort = t.cohort()
     f = {"cohort": cohort, "condition_features": build_conditions(cohort, t["conditions"], t["observations"])}
-    return means_of(f, t)
+    return means_of(f, build_horizons(cohort, t["encounters"]))
 
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -176,3 +180,39 @@ def write_profile(tables: dict, out: str) -> DataFrame:
 def feature_profile_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: write the full exploratory profile as CSV report tables; returns the listing."""
     return write_profile(profile_tables(spark, root), out or work_dir(spark, "feature_profile"))
+
+
+STORED_TABLES = ("readmission_cohort", "utilization_features", "utilization_horizons", "condition_features",
+                 "medication_features", "model_features")
+# What tells the rows of each report apart.
+REPORT_KEYS = {
+    "table_shapes": ["table_name", "column_name"], "class_balance": ["readmit_30d"], "feature_missingness": ["column_name"],
+    "describe_features": ["column_name"], "age_histogram": ["bin"], "gender_flag_totals": ["flag"],
+    "box_stats_by_outcome": ["feature", "readmit_30d"], "means_by_outcome": ["readmit_30d", "feature"],
+    "target_correlation": ["feature"], "correlation_matrix": ["feature_a", "feature_b"],
+}
+
+
+def listed_numbers(tables: dict, keys: dict) -> DataFrame:
+    """(report, item, metric, value): every number of the reports, with each row's key as text."""
+    flat = None
+    for report, key in keys.items():
+        df = tables[report]
+        metrics = [c for c, kind in df.dtypes if c not in key and kind != "string"]
+        item = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in key])
+        rows = df.select(item.alias("item"), *[F.col(c).cast("double").alias(c) for c in metrics]) \
+            .unpivot(["item"], metrics, "metric", "value").select(F.lit(report).alias("report"), "item", "metric", "value")
+        flat = rows if flat is None else flat.unionByName(rows)
+    return flat
+
+
+def stored_feature_profile(spark: SparkSession, stored: str, out: str | None = None) -> DataFrame:
+    """Job: the profile from the feature tables stored under ``stored``, never from raw records.
+
+    Each report is written as a table under ``out``; the result lists their numbers.
+    """
+    f = {name: spark.read.parquet(f"{stored.rstrip('/')}/{name}") for name in STORED_TABLES}
+    f["cohort"] = f["readmission_cohort"]
+    tables = {name: df for name, df in profile_of(f, f["utilization_horizons"]).items() if name in REPORT_KEYS}
+    out = (out or work_dir(spark, "stored_feature_profile")).rstrip("/")
+    return listed_numbers({name: materialize(df, f"{out}/{name}") for name, df in tables.items()}, REPORT_KEYS)

@@ -10,11 +10,12 @@ from wardlens.sources.raw import (
 from wardlens.sources.schemas import RAW_SCHEMAS
 from wardlens.sources.snapshots import (
     export_snapshot,
+    file_listing,
     is_complete,
     materialize,
     read_partitioned,
     read_snapshot,
 )
 
-__all__ = ["CLINICAL_TABLES", "RAW_SCHEMAS", "export_snapshot", "is_complete", "materialize", "read_clinical",
+__all__ = ["CLINICAL_TABLES", "RAW_SCHEMAS", "export_snapshot", "file_listing", "is_complete", "materialize", "read_clinical",
            "read_inferred_csv", "read_partitioned", "read_snapshot", "read_table", "read_typed_csv"]

@@ -36,12 +36,16 @@ def read_typed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A raw CSV export bound by position to the table's fixed schema.
 
     The header is skipped, a value that does not fit its type fails the read,
-    and doubled quotes inside a quoted value are unescaped.
+    doubled quotes inside a quoted value are unescaped, and quoted values may
+    hold line breaks. An empty field is null, "" is an empty text. One file is
+    read by one task, so large exports should come as many files.
     """
     return (spark.read.schema(RAW_SCHEMAS[name])
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("escape", '"')
+            .option("multiLine", True)
+            .option("nullValue", "\u0000")  # what an unquoted empty field is read as, unlike ""
             .csv(path))
 
 

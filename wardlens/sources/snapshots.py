@@ -25,6 +25,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_listing(spark: SparkSession, paths) -> str:
+    """Names, sizes and times of the files behind ``paths``, as text: equal only while no file changes."""
+    found = []
+    for path in paths:
+        fs, p = _fs_path(spark, path)
+        found += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p)]
+    return "\n".join(sorted(found))
+
+
 def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and return the stored table.
 
