@@ -78,3 +78,21 @@ def test_history_grows_from_run_to_run(spark, made_up_run):
         md.append_history(spark, made_up_run.history, "logistic", run_id, {}, md.test_metrics(
             made_up_run.design.select("stay_id", "split", md.LABEL, F.col("los").alias("score"))))
     assert spark.read.parquet(made_up_run.history).count() == before + 2
+
+
+def test_shuffled_labels_bring_the_model_down_to_chance(made_up_run):
+    r = md.shuffled_label_metrics(made_up_run).first()
+    assert r.auc_roc_real > 0.6 and abs(r.auc_roc_shuffled - 0.5) < 0.06
+
+
+def test_holdout_agrees_with_the_test_cohort(made_up_run):
+    rows = {r.cohort: r for r in md.holdout_metrics(made_up_run).collect()}
+    assert set(rows) == {"test", "holdout"} and abs(rows["test"].auc_roc - rows["holdout"].auc_roc) < 0.1
+
+
+def test_comparison_adds_its_rows_to_the_history_under_one_id(spark, made_up_run):
+    first, second = (md.compared(made_up_run).collect() for _ in range(2))
+    assert {r.model for r in first} == {"boosted_trees", "logistic", "random_forest"}
+    ids = {r.run_id for r in first} | {r.run_id for r in second}
+    assert len(ids) == 2
+    assert spark.read.parquet(made_up_run.history).where(F.col("run_id").isin(*ids)).count() == 6

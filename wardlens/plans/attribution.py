@@ -31,10 +31,10 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.profiling import long_values, pearson
+from wardlens.operators.profiling import pearson
 from wardlens.plans.modeling import GBT_PARAMS, INPUTS, SENTINEL, ModelingRun
 
-ATTRIBUTION_SCHEMA = "stay_id string, feature string, attribution double, base_value double"
+ATTRIBUTION_SCHEMA = "stay_id string, feature string, attribution double, base_value double, value double"
 
 # The batch function and its helpers travel with each task by value, so
 # executors need NumPy and pandas but not this package.
@@ -130,39 +130,38 @@ def shap_values(X: np.ndarray, prepared: list) -> np.ndarray:
 
 
 def attributions(rows: DataFrame, model_path: str, features=INPUTS, key: str = "stay_id") -> DataFrame:
-    """Long table (key, feature, attribution, base_value) for every row of ``rows``.
+    """Long table (key, feature, attribution, base_value, value) for every row of ``rows``.
 
-    ``rows`` holds the inputs as the model saw them (no nulls).
+    ``value`` is the input as given; a null one is explained as the model sees it.
     """
     spark = rows.sparkSession
     trees, weights = read_trees(spark, model_path)
     prepared, base = prepare(trees, weights)
     shared = spark.sparkContext.broadcast((prepared, base, list(features)))
+    missing = SENTINEL
 
     def explain(batches):
         leaves, base_value, names = shared.value
         for pdf in batches:
             X = pdf[names].to_numpy(dtype=float)
-            phi = shap_values(X, leaves)
+            phi = shap_values(np.where(np.isnan(X), missing, X), leaves)
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(), len(names)),
                 "feature": np.tile(np.array(names, dtype=object), len(pdf)),
                 "attribution": phi.reshape(-1),
                 "base_value": base_value,
+                "value": X.reshape(-1),
             })
 
     return rows.select(key, *features).mapInPandas(explain, ATTRIBUTION_SCHEMA)
 
 
-def importance(attr: DataFrame, raw_inputs: DataFrame, features=INPUTS, top_n: int = 15,
-               key: str = "stay_id") -> DataFrame:
+def importance(attr: DataFrame, top_n: int = 15) -> DataFrame:
     """Top features by mean absolute attribution, with the sign of value-attribution correlation.
 
-    The correlation uses the raw input value and skips rows where it is null.
+    The correlation skips rows where the input is null.
     """
-    values = long_values(raw_inputs, features, keep=[key])
-    j = attr.join(values, [key, "feature"], "left")
-    per = j.groupBy("feature").agg(
+    per = attr.groupBy("feature").agg(
         F.avg(F.abs("attribution")).alias("mean_abs_shap"),
         F.signum(pearson(F.col("value"), F.col("attribution"))).alias("direction"))
     # One row per feature: ranking them together is cheap.
@@ -172,15 +171,13 @@ def importance(attr: DataFrame, raw_inputs: DataFrame, features=INPUTS, top_n: i
 
 
 def _fitted(spark: SparkSession, root: str, out: str | None, model_path: str | None = None):
-    """The modeling run, a saved boosted-tree model (fitted here unless given) and the test inputs."""
+    """The modeling run, a saved boosted-tree model (fitted here unless given) and the test rows."""
     run = ModelingRun(spark, root, out)
     path = model_path
     if path is None:
         path = f"{run.out}/models/boosted_trees"
         run.fit("boosted_trees", GBT_PARAMS).write().overwrite().save(path)
-    test = run.design.where(F.col("split") == "test")
-    seen = test.select("stay_id", *[F.coalesce(F.col(c), F.lit(SENTINEL)).alias(c) for c in INPUTS])
-    return run, path, test, seen
+    return run, path, run.design.where(F.col("split") == "test")
 
 
 def shap_attributions(spark: SparkSession, root: str, out: str | None = None,
@@ -189,13 +186,12 @@ def shap_attributions(spark: SparkSession, root: str, out: str | None = None,
 
     ``model_path`` names a model saved by the boosted-trees job; without it one is fitted.
     """
-    _, path, _, seen = _fitted(spark, root, out, model_path)
-    return attributions(seen, path)
+    _, path, test = _fitted(spark, root, out, model_path)
+    return attributions(test, path).drop("value")
 
 
 def shap_importance(spark: SparkSession, root: str, out: str | None = None,
                     model_path: str | None = None) -> DataFrame:
     """Job: the fifteen inputs with the highest mean absolute attribution, with direction."""
-    run, path, test, seen = _fitted(spark, root, out, model_path)
-    attr = attributions(seen, path)
-    return importance(attr, test)
+    _, path, test = _fitted(spark, root, out, model_path)
+    return importance(attributions(test, path))

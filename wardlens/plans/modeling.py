@@ -271,11 +271,15 @@ def score_stays(spark: SparkSession, root: str, model_path: str | None = None, o
 
 def compare_models(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: train the three classifiers under one run id; returns the rows that this run added to the history."""
-    run = ModelingRun(spark, root, out)
+    return compared(ModelingRun(spark, root, out))
+
+
+def compared(run: ModelingRun) -> DataFrame:
+    """Test metrics of the three classifiers of one run, as added to the history."""
     run_id = uuid.uuid4().hex
     for kind, params in (("boosted_trees", GBT_PARAMS), ("logistic", LR_PARAMS), ("random_forest", RF_PARAMS)):
         run.train_and_record(kind, params, run_id)
-    return spark.read.parquet(run.history).where(F.col("run_id") == run_id).select(
+    return run.spark.read.parquet(run.history).where(F.col("run_id") == run_id).select(
         "model", "run_id", F.col("test_stays").cast("bigint").alias("test_stays"), "auc_roc", "auc_pr", "brier_score")
 
 
@@ -339,14 +343,18 @@ def shuffled_labels(design: DataFrame, seed: int = config.SPLIT_SEED) -> DataFra
 
 def shuffled_label_test(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: boosted trees on real and on shuffled train labels, compared on the test stays."""
-    run = ModelingRun(spark, root, out)
+    return shuffled_label_metrics(ModelingRun(spark, root, out))
+
+
+def shuffled_label_metrics(run: ModelingRun) -> DataFrame:
+    """One row: the test metrics with real and with shuffled train labels."""
     shuffled = shuffled_labels(run.design)
     real = score_with(run.fit("boosted_trees"), run.design)
     fake = score_with(run.fit("boosted_trees", design=shuffled, label_col="shuffled_label"), run.design)
     mr = test_metrics(real).first()
     mf = test_metrics(fake).first()
     base = run.design.where(F.col("split") == "test").agg(F.avg(F.col(LABEL).cast("double")).alias("b")).first()
-    return spark.createDataFrame(
+    return run.spark.createDataFrame(
         [(mr["test_stays"], base["b"], mr["auc_roc"], mr["auc_pr"], mf["auc_roc"], mf["auc_pr"])],
         "test_stays bigint, base_rate double, auc_roc_real double, auc_pr_real double, "
         "auc_roc_shuffled double, auc_pr_shuffled double")
@@ -354,7 +362,11 @@ def shuffled_label_test(spark: SparkSession, root: str, out: str | None = None)
 
 def holdout_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Job: metrics on the test cohort and on a holdout cohort never used for fitting."""
-    run = ModelingRun(spark, root, out)
+    return holdout_metrics(ModelingRun(spark, root, out))
+
+
+def holdout_metrics(run: ModelingRun) -> DataFrame:
+    """Metrics per cohort, test and holdout, of a model fitted on neither."""
     d = three_way_split(run.design.drop("split")).withColumn(
         "split", F.when(F.col("cohort") == "train", "train").otherwise("test"))
     model = run.fit("boosted_trees", design=d)

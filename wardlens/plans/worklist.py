@@ -46,11 +46,11 @@ def outreach_worklist(spark: SparkSession, root: str, out: str | None = None, mo
     boosted-trees job; without it one is fitted.
     """
     out = (out or work_dir(spark, "worklist")).rstrip("/")
-    run, path, test, seen = attribution._fitted(spark, root, f"{out}/run", model_path)
+    run, path, test = attribution._fitted(spark, root, f"{out}/run", model_path)
     scores = score_with(PipelineModel.load(path), test).select("stay_id", "score")
     people = read_clinical(spark, root, "patients").select(norm_id("id").alias("patient_id"), "death_date")
     stays = run.features["cohort"].select("stay_id", "patient_id", "stay_end").join(people, "patient_id", "left")
     scored = materialize(scores.join(stays, "stay_id"), f"{out}/scored")
     flagged = scored.where(F.col("score") >= config.OPERATING_THRESHOLD).select("stay_id")
-    reasons = main_reasons(attribution.attributions(seen.join(flagged, "stay_id", "left_semi"), path))
+    reasons = main_reasons(attribution.attributions(test.join(flagged, "stay_id", "left_semi"), path))
     return materialize(worklist(scored, reasons), f"{out}/worklist")
