@@ -175,8 +175,9 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                        F.xxhash64(F.lit(7), text).alias("b"), F.col(text).alias("text"))
     sketches = stored(rows.mapInArrow(in_slices(_sketch, "text"), "doc_id long, a long, b long, unit binary, bands array<long>"),
                       "sketches")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "a", "b")
     units = sketches.filter("unit IS NOT NULL").groupBy("unit").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "a", "b")).alias("seen"), F.min("bands").alias("bands"))
+        F.count(F.lit(1)).alias("copies"), F.min(own).alias("seen"), F.min("bands").alias("bands"))
     keys = units.select(F.col("unit").alias("item"), F.explode("bands").alias("grp"))
     shared = keys.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("grp")
     proposed = connected(keys.join(shared, "grp"))
@@ -200,7 +201,6 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
                .select("unit", F.coalesce("label", "unit").alias("class"), "seen",
                        (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")))
     least = classes.groupBy("class").agg(F.min("seen").alias("kept"))
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "a", "b")
     return (sketches.drop("bands").join(classes.join(least, "class").select("unit", "kept", "n_links"), "unit", "left")
             .withColumn("kept", F.coalesce("kept", own))
             .select("doc_id", F.col("kept.doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "kept"))

@@ -108,22 +108,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
+CONTEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copied", pa.bool_()), ("gathered", pa.bool_()),
+                      ("digit", pa.int64()), ("first", pa.int64()), ("offset", pa.int32()), ("bytes", pa.binary())])
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes behind each remaining run."""
+    """The bytes behind each remaining run, a few MB at a time: a monotonous text has a run at every byte."""
+    def flushed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CONTEXTS)], schema=CONTEXTS)
+
     for batch in slices(batches, "text"):
         a, b, copies = (batch.column(c).to_pylist() for c in ("a", "b", "copies"))
-        rows = []
+        rows, size = [], 0
         for i, (text, runs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist())):
             data = text.encode()
             for r in runs:
                 first, count = r["run"] >> 16, (r["run"] >> 8 & 255) + 1
                 rows.append((a[i], b[i], copies[i] > 1, r["gathered"], r["digit"], first, r["run"] & 255,
                              data[first:first + count + DEPTH - 1]))
-        columns = list(zip(*rows)) or [()] * 8
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_(), pa.bool_(), pa.int64(), pa.int64(),
-                                                      pa.int32(), pa.binary()))],
-            names=["a", "b", "copied", "gathered", "digit", "first", "offset", "bytes"])
+                size += count + DEPTH
+                if size > BATCH_BYTES:
+                    yield flushed(rows)
+                    rows, size = [], 0
+        if rows:
+            yield flushed(rows)
 
 
 def _windows(contexts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -200,7 +208,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in slices(batches, "bytes"):
         contexts = batch.column("bytes").to_pylist()
         row, place, _ = _windows(contexts)
-        prints = [hashlib.blake2b(contexts[r][p:p + DEPTH], digest_size=16).digest() for r, p in zip(row.tolist(), place.tolist())]
+        prints = [hashlib.blake2b(contexts[r][p:p + DEPTH], digest_size=16).digest()
+                  for r, p in zip(row.tolist(), place.tolist())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(batch.column("a").to_numpy()[row]), pa.array(batch.column("b").to_numpy()[row]),
              pa.array(batch.column("first").to_numpy()[row] + place), pa.array(prints, pa.binary()),
@@ -226,7 +235,8 @@ def repeated_spans(rows: DataFrame, gathered_rows: int = GATHERED_ROWS) -> DataF
     sorted_rows = contexts.filter("gathered").repartition("digit").sortWithinPartitions("digit")
     found = sorted_rows.mapInArrow(_sorted_through, "a long, b long, start long, end long")
 
-    windows = contexts.filter("NOT gathered").mapInArrow(_fingerprints, "a long, b long, start long, window binary, copied boolean")
+    windows = contexts.filter("NOT gathered").mapInArrow(
+        _fingerprints, "a long, b long, start long, window binary, copied boolean")
     often = windows.groupBy("window").agg((F.count(F.lit(1)) + F.max(F.col("copied").cast("int"))).alias("n")).filter("n > 1")
     found = found.unionByName(windows.join(often, "window").select("a", "b", "start", (F.col("start") + DEPTH).alias("end")))
     return found.groupBy("a", "b").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
