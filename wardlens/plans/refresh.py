@@ -64,5 +64,6 @@ def refresh_features(spark: SparkSession, stored: str, earlier: dict, delivery:
         name: old[name].join(replaced, "stay_id", "left_anti").unionByName(fresh[name]) for name in FEATURE_TABLES})
     columns = updated.columns
     before = old["model_features"].select(F.col("stay_id").alias("_id"), F.struct(*columns).alias("_before"))
-    change = F.when(F.col("_id").isNull(), "new").when(F.struct(*columns).eqNullSafe(F.col("_before")), "same").otherwise("changed")
+    same = F.struct(*columns).eqNullSafe(F.col("_before"))
+    change = F.when(F.col("_id").isNull(), "new").when(same, "same").otherwise("changed")
     return updated.join(before, F.col("stay_id") == F.col("_id"), "left").select(*columns, change.alias("change"))
