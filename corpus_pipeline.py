@@ -29,9 +29,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the target weights call for; toxic and poor ones go."""
+    """Documents as often as the target weights call for; toxic ones go."""
     labelled = mixing.labelled_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
-    return mixing.to_read(docs, labelled)
+    return mixing.mixed(docs, labelled)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,7 @@
+from collections import Counter
+
 from helpers import data_dir
+from texts import frame, prose
 
 import corpus_pipeline
 
@@ -8,3 +11,25 @@ def test_stages_keep_the_columns_and_end_with_token_ids(spark):
     result = corpus_pipeline.run(spark, data_dir("odd"))
     assert result.columns == [*docs.columns, "ids"]
     assert 0 < result.count() < docs.count() and result.where("size(ids) = 0").count() == 0
+
+
+def test_mixing_reads_domains_by_their_targets_and_never_toxic_ones(spark, tmp_path):
+    # Made-up labelled texts: one word gives the domain away.
+    marks = {"good": ("lovely", 1, 0), "poor": ("blah", 0, 0), "toxic": ("insult", 1, 1)}
+
+    def made(start, **counts):
+        names = [d for d, n in counts.items() for _ in range(n)]
+        return [(start + i, f"{prose(start + i, 40)} {marks[d][0]}", d, None, None, None) for i, d in enumerate(names)]
+
+    known = made(0, good=60, poor=60, toxic=60)
+    frame(spark, known).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, *marks[d][1:]) for i, _, d, *_ in known]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+
+    def read(**counts):
+        docs = frame(spark, made(1000, **counts))
+        return Counter(r.source for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect())
+
+    assert read(good=200, toxic=2)["toxic"] == read(good=200, toxic=40)["toxic"] == 0
+    much = read(good=300, poor=300)  # 2 % of about 600 are poor, and good ones come more than once
+    assert 3 <= much["poor"] <= 25 and 540 <= much["good"] <= 640

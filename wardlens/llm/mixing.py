@@ -26,6 +26,8 @@ STEPS = 60
 CLOSE = 1e-4
 # Shares of the tokens to read, by domain.
 TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
+UNWANTED = "toxic"  # never read, whatever its target
+DRAWS = 1 << 30
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> DataFrame:
@@ -115,6 +117,28 @@ def to_read(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | No
     return members.filter(fitted_rates(members, list(targets.values())) >= 0.5).select("row.*")
 
 
+def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None, unwanted: str = UNWANTED,
+          doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs``, each as often as its fitted rate says; columns as they were.
+
+    Documents that more likely than not belong to the domain ``unwanted`` go,
+    however many there are. Rates are fitted to the targets of the other domains
+    over the documents left. A row comes as many times as its rate's whole part
+    says, and once more with the fraction as probability, drawn by a hash of id and text.
+    """
+    targets = targets or TARGETS
+    domains = list(targets)
+    members = stored(memberships(docs, fit_domains(labelled, domains), domains, text), "memberships")
+    if unwanted in targets:
+        out = F.col("p")[domains.index(unwanted)]
+        rest = [F.col("p")[i] / (1 - out) for i, d in enumerate(domains) if d != unwanted]
+        members = members.filter(out <= 0.5).select("row", "n_tokens", F.array(*rest).alias("p"))
+    rate = fitted_rates(members, [w for d, w in targets.items() if d != unwanted])
+    draw = (F.pmod(F.xxhash64(f"row.{doc_id}", f"row.{text}"), F.lit(DRAWS)) + 0.5) / DRAWS
+    times = F.floor(rate + draw).cast("int")
+    return members.select("row", F.explode(F.array_repeat(F.lit(0), times)).alias("_time")).select("row.*")
+
+
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Domain probabilities and rate of every document of ``documents``; ``labels`` names the domains."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
