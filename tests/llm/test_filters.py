@@ -51,6 +51,15 @@ def test_lines_of_many_pages_go_and_the_rest_stays(spark):
     assert line_dedup.without_boilerplate(frame(spark, [])).count() == 0
 
 
+def test_copies_of_an_article_keep_their_text(spark):
+    article = "\n".join(prose(k, 12) for k in range(12))
+    texts = [article] * 15 + [f"{prose(700, 90 + i)}\n{prose(800 + i, 8)}" for i in range(15)]
+    near = [f"{article}\n{prose(900 + i, 6)}" for i in range(15)]
+    rows = [(i, t, host, None, None, None) for host, page in (("exact", texts), ("near", near + texts[15:])) for i, t in enumerate(page)]
+    cleaned = line_dedup.without_boilerplate(frame(spark, rows)).select("doc_id", "text", "source").collect()
+    assert sorted(map(tuple, cleaned)) == sorted((i, t, h) for i, t, h, *_ in rows)
+
+
 def labelled(n):
     # Made-up labelled texts: one word gives the domain away.
     mark = {"good": "lovely", "poor": "blah", "toxic": "insult"}

@@ -1,9 +1,11 @@
 """Removal of lines that a site repeats on many of its pages.
 
 Pages are grouped by host. A line's share is the number of the host's pages that
-contain it divided by all pages of the host. Lines above the allowed share are
-boilerplate and are dropped from every page of that host; the other lines stay
-in order.
+contain it divided by all pages of the host, where pages with equal texts count
+as one. Lines above the allowed share are boilerplate and are dropped from every
+page of that host; the other lines stay in order. A page that would lose nearly
+all its text is a copy of others rather than a page with boilerplate: it stays
+whole, for the removal of near duplicates to keep one of its group.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from wardlens.llm.common import read_table, text_key
 
 MAX_SHARE = 0.08
 MIN_PAGES = 10
+LEAST_LEFT = 0.2  # of a page's characters; with less left it stays whole
 
 
 def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text", max_share: float = MAX_SHARE,
@@ -24,13 +27,16 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
     A line must occur on ``min_pages`` pages at least, so that small hosts keep
     their text. Blank lines don't count. A host has at most
     (lines per page / ``max_share``) such lines, however many pages it has.
-    Pages are counted per (host, line) before the shuffle, so a host with a
-    third of all pages adds no more rows than others.
+    Equal texts are brought together by their fingerprints, with those of their
+    lines, so a host with a third of all pages is spread over many tasks.
     """
     lines = F.array_distinct(F.filter(F.split(text, "\n"), lambda x: F.trim(x) != ""))
-    rows = pages.select(F.col(host).alias("host"), F.explode(lines).alias("line"))
-    counts = rows.groupBy("host", text_key(F.col("line")).alias("line")).agg(F.count(F.lit(1)).alias("n"))
-    totals = pages.groupBy(F.col(host).alias("_host")).agg(F.count(F.lit(1)).alias("n_pages"))
+    keyed = pages.select(F.col(host).alias("host"), text_key(F.col(text)).alias("page"),
+                         F.transform(lines, text_key).alias("lines"))
+    once = keyed.groupBy("host", "page").agg(F.first("lines").alias("lines"))
+    counts = once.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    totals = (keyed.select(F.col("host").alias("_host"), "page").distinct()
+              .groupBy("_host").agg(F.count(F.lit(1)).alias("n_pages")))
     frequent = counts.filter(F.col("n") >= min_pages).join(totals, F.col("host").eqNullSafe(F.col("_host")))
     return (frequent.filter(F.col("n") > max_share * F.col("n_pages"))
             .groupBy("host").agg(F.collect_list("line").alias("lines")))
@@ -45,10 +51,11 @@ def marked_pages(pages: DataFrame, host: str = "source", text: str = "text", max
     found = boilerplate_lines(pages, host, text, max_share, min_pages)
     rows = pages.select(F.struct("*").alias("row"), F.col(host).alias("_host"))
     joined = rows.join(found.withColumnRenamed("lines", "_frequent"), F.col("_host").eqNullSafe(F.col("host")), "left")
-    lines = F.split(F.col(f"row.{text}"), "\n")
-    kept = F.when(F.col("_frequent").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains(F.col("_frequent"), text_key(x))))
-    return joined.select("row", kept.alias("lines")).select(
+    whole = F.split(F.col(f"row.{text}"), "\n")
+    rest = F.when(F.col("_frequent").isNotNull(), F.filter(whole, lambda x: ~F.array_contains(F.col("_frequent"), text_key(x))))
+    enough = F.char_length(F.array_join("_rest", "")) >= LEAST_LEFT * F.char_length(F.array_join(whole, ""))
+    lines = joined.select("row", rest.alias("_rest")).select("row", F.when(enough, F.col("_rest")).otherwise(whole).alias("lines"))
+    return lines.select(
         "row", "lines", F.coalesce(F.size(F.split(F.col(f"row.{text}"), "\n")) - F.size("lines"), F.lit(0)).alias("n_dropped"))
 
 
@@ -56,7 +63,7 @@ def without_boilerplate(pages: DataFrame, host: str = "source", text: str = "tex
                         min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with boilerplate lines taken out of their text; every row stays, all other columns as they were.
 
-    A page made of boilerplate only is left with an empty text.
+    A page made of boilerplate only keeps its text.
     """
     marked = marked_pages(pages, host, text, max_share, min_pages)
     return marked.select(*[F.array_join("lines", "\n").alias(c) if c == text else F.col(f"row.`{c}`").alias(c)
