@@ -51,6 +51,14 @@ def test_lines_of_many_pages_go_and_the_rest_stays(spark):
     assert line_dedup.without_boilerplate(frame(spark, [])).count() == 0
 
 
+def test_a_small_host_loses_the_footer_of_all_its_pages(spark):
+    rows = [(i, f"{prose(i, 12)}\nall rights reserved", host, None, None, None)
+            for host, n in (("three", 3), ("nine", 9), ("two", 2)) for i in range(n)]
+    cleaned = line_dedup.without_boilerplate(frame(spark, rows)).select("doc_id", "text", "source").collect()
+    want = [(i, t if h == "two" else t.removesuffix("\nall rights reserved"), h) for i, t, h, *_ in rows]
+    assert sorted(map(tuple, cleaned)) == sorted(want)
+
+
 def test_copies_of_an_article_keep_their_text(spark):
     article = "\n".join(prose(k, 12) for k in range(12))
     texts = [article] * 15 + [f"{prose(700, 90 + i)}\n{prose(800 + i, 8)}" for i in range(15)]

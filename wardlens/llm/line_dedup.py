@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.common import read_table, text_key
 
 MAX_SHARE = 0.08
-MIN_PAGES = 10
+MIN_PAGES = 3  # a line on fewer pages may be a quotation
 LEAST_LEFT = 0.2  # of a page's characters; with less left it stays whole
 
 
@@ -24,8 +24,8 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
                       min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host the fingerprints of its boilerplate lines: columns host and lines.
 
-    A line must occur on ``min_pages`` pages at least, so that small hosts keep
-    their text. Blank lines don't count. A host has at most
+    The share decides for hosts of every size; only a line on fewer than
+    ``min_pages`` different pages always stays. Blank lines don't count. A host has at most
     (lines per page / ``max_share``) such lines, however many pages it has.
     Equal texts are brought together by their fingerprints, with those of their
     lines, so a host with a third of all pages is spread over many tasks.
