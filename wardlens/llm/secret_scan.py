@@ -32,7 +32,8 @@ KINDS = ("assign", "access", "hex", "guess")
 CONTEXT = re.compile(r"""(?ai:passw(?:or)?d|passphrase|pwd|secret|token|api_?key|access_?key|credentials?)["']?\s{0,3}[:=]\s{0,3}"""
                      r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"',;<>]+))""")
 HINTS = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential")
-PLACEHOLDER = re.compile(r"[<$%{*]")  # values that start so stand for a secret kept elsewhere
+# Whole values that stand for a secret kept elsewhere: ${NAME}, $NAME, {{ name }}, %s, %(name)s, %NAME%, <name>, ****.
+PLACEHOLDER = re.compile(r"""(?:\$?\{{1,2}\s*[\w.-]+\s*\}{1,2}|\$[A-Z_][A-Z0-9_]*|%[sd]|%\(\w+\)s|%\w+%|<[\w\s.-]+>|\*+)[.:!?)\]}]*""")
 LEAST_BITS = 45.0
 LONGEST_WORD = 24
 
@@ -112,7 +113,7 @@ def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, i
         known = list(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if PLACEHOLDER.match(text, start) or any(a < end and start < b for _, a, b in known):
+            if PLACEHOLDER.fullmatch(text, start, end) or any(a < end and start < b for _, a, b in known):
                 continue
             if guess_bits(text[start:end], words) >= LEAST_BITS:
                 found.append(("guess", start, end))
