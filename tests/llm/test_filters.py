@@ -81,19 +81,38 @@ def test_rates_bring_expected_tokens_to_their_targets(spark):
     domains = ["good", "poor", "toxic"]
     members = mixing.memberships(docs, mixing.fit_domains(train, domains), domains).cache()
     weights = [0.7, 0.2, 0.1]
-    rows = members.withColumn("rate", mixing.fitted_rates(members, weights)).collect()
+    mixture = mixing.fitted_rates(members, weights)
+    rows = members.withColumn("rate", mixture.rate).collect()
     named = [r for r in rows if r.row.label]
     right = sum(domains[max(range(3), key=lambda i: r.p[i])] == r.row.label for r in named)
     assert right > 0.9 * len(named) and all(r.rate >= 0 for r in rows)
-    total = sum(r.n_tokens for r in rows)
+    total = sum(r.n_tokens * r.rate for r in rows)
     for i, w in enumerate(weights):
-        assert abs(sum(r.n_tokens * r.p[i] * r.rate for r in rows) / total - w) < 0.01
+        assert abs(sum(r.n_tokens * r.p[i] * r.rate for r in rows) / total - w) < 0.01 and abs(mixture.shares[i] - w) < 0.01
 
 
 def test_mixing_drops_unwanted_domains_and_survives_missing_labels(spark):
     train = spark.createDataFrame(labelled(60), "text string, domain string")
     docs = frame(spark, [(i, t, d, None, None, None) for i, (t, d) in enumerate(labelled(80)[180:])])
-    kept = mixing.to_read(docs, train)
-    assert kept.columns == docs.columns and {r.source for r in kept.collect()} == {"good"}
-    assert mixing.to_read(docs, train.limit(0)).count() == docs.count()
-    assert mixing.to_read(docs.limit(0), train).count() == 0
+    kept = mixing.mixed(docs, train)
+    assert kept.columns == docs.columns and "toxic" not in {r.source for r in kept.collect()}
+    assert mixing.mixed(docs, train.limit(0)).count() == docs.count()
+    assert mixing.mixed(docs.limit(0), train).count() == 0
+    assert mixing.mixed(frame(spark), train).columns == docs.columns
+
+
+def test_a_domain_that_is_gone_is_not_made_up_from_others(spark, caplog):
+    train = spark.createDataFrame(labelled(60), "text string, domain string")
+    good = [(i, t, d, None, None, None) for i, (t, d) in enumerate(labelled(200)[180:]) if d == "good"]
+    few = [(1000 + i, t, d, None, None, None) for i, (t, d) in enumerate(labelled(230)[600:606]) if d == "poor"]
+    got = Counter(r.doc_id for r in mixing.mixed(frame(spark, good + few), train, {"good": 0.8, "poor": 0.2}, most=3).collect())
+    assert all(got[r[0]] <= 3 for r in good + few) and all(got[r[0]] >= 2 for r in few)
+    assert sum(got[r[0]] == 1 for r in good) > 0.95 * len(good)
+    assert "domain poor gets" in caplog.text
+
+
+def test_contradicting_labels_are_left_out(spark):
+    docs = frame(spark, [(i, f"text {i}", None, None, None, None) for i in range(5)])
+    labels = spark.createDataFrame([(0, 1, 0), (0, 1, 0), (1, 1, 0), (1, 0, 0), (2, None, 1), (3, None, None), (None, 1, 1)],
+                                   "doc_id long, quality int, toxic int")
+    assert sorted(map(tuple, mixing.labelled_documents(docs, labels).collect())) == [("text 0", "good"), ("text 2", "toxic")]
