@@ -1,10 +1,12 @@
 """Near-duplicate join: 5-word shingles, Jaccard similarity of 0.8 or more.
 
 Texts with equal shingle sets form one unit. MinHash bands propose units that
-may be similar. Within each connected set of proposals, MinHash values are
-compared a few at a time, and a pair is dropped as soon as the posterior
-probability that it reaches the threshold falls below a tolerance. What remains
-is verified on the exact shingle sets. Pairs are counted where they are found
+may be similar. Connected proposals are compared in one block while they fit; a
+larger set is cut into blocks around its largest bands, and only blocks that share
+a band meet, so a long chain of half-similar texts costs no more than its length.
+MinHash values are compared a few at a time, and a pair is dropped as soon as the
+posterior probability that it reaches the threshold falls below a tolerance. What
+remains is verified on the exact shingle sets. Pairs are counted where they are found
 and never leave the task, so a group of thousands of near copies yields one row
 per text, not one per pair.
 """
@@ -136,8 +138,6 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets([t.encode() for t in table["text"].to_pylist()])
         first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
         within = blocks.min() == blocks.max()
-        if within and not table["own"][0].as_py():  # the other block of the pair has no rows
-            continue
         similar = similar_rows(sets, first, second)
         links = np.zeros(len(units), np.int64)
         if within:
@@ -162,6 +162,30 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(links[linked])], names=["item", "grp", "n_links"])
 
 
+def comparison_blocks(proposed: DataFrame, labels: DataFrame, size: int = BLOCK) -> DataFrame:
+    """item and block: which items are compared together; ``proposed`` has item, grp and n, the size of the grp.
+
+    Items with one label share a block while there are at most ``size``. Otherwise
+    an item belongs to its largest grp, and a grp with over ``size`` such items is
+    cut into parts by a hash.
+    """
+    few = labels.groupBy("label").agg((F.count(F.lit(1)) <= size).alias("few"))
+    home = proposed.groupBy("item").agg(F.max(F.struct("n", "grp")).getField("grp").alias("home"))
+    placed = (labels.join(few, "label").join(home, "item")
+              .select("item", F.when(F.col("few"), F.xxhash64("label")).otherwise(F.xxhash64("home", F.lit("home"))).alias("home")))
+    parts = placed.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
+    return placed.join(parts, "home").select("item", F.xxhash64("home", F.pmod(F.xxhash64("item"), "parts")).alias("block"))
+
+
+def block_pairs(proposed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """block and other, each unordered pair once: the blocks that share a grp, and every block with itself."""
+    present = proposed.join(blocks, "item").select("grp", "block").distinct()
+    several = present.groupBy("grp").agg(F.count(F.lit(1)).alias("blocks")).filter("blocks > 1").select("grp")
+    met = present.join(several, "grp")
+    across = (met.join(met.withColumnRenamed("block", "other"), "grp").filter("block < other").select("block", "other").distinct())
+    return blocks.select("block", F.col("block").alias("other")).distinct().unionByName(across)
+
+
 def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, class_id, n_links, and ``kept``, which stands for its class.
 
@@ -179,18 +203,18 @@ def near_duplicate_classes(docs: DataFrame, doc_id: str = "doc_id", text: str =
     units = sketches.filter("unit IS NOT NULL").groupBy("unit").agg(
         F.count(F.lit(1)).alias("copies"), F.min(own).alias("seen"), F.min("bands").alias("bands"))
     keys = units.select(F.col("unit").alias("item"), F.explode("bands").alias("grp"))
-    shared = keys.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("grp")
-    proposed = connected(keys.join(shared, "grp"))
-
-    sizes = proposed.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n_blocks"))
-    blocks = (proposed.join(sizes, "label").join(units.drop("bands"), proposed["item"] == units["unit"])
-              .select("label", "n_blocks", "unit", "copies", F.pmod(F.xxhash64("unit"), "n_blocks").cast("int").alias("block"),
-                      F.col("seen.doc_id").alias("doc_id"), F.col("seen.a").alias("a"), F.col("seen.b").alias("b")))
-    texts = (rows.join(blocks.withColumnRenamed("doc_id", "_id"),
-                       ["a", "b"]).filter(F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["unit"]))
-    pairs = texts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).select(
-        F.concat_ws("/", F.hex("label"), F.least("block", "other"), F.greatest("block", "other")).alias("task"),
-        "block", (F.col("block") == F.col("other")).alias("own"), "unit", "copies", "text")
+    shared = keys.groupBy("grp").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    proposed = stored(keys.join(shared, "grp"), "proposed")
+    blocks = stored(comparison_blocks(proposed, connected(proposed)), "blocks")
+    met = stored(block_pairs(proposed, blocks), "block-pairs")
+    tasks = met.select("block", "other", F.col("block").alias("into")).unionByName(
+        met.filter("block < other").select("block", "other", F.col("other").alias("into")))
+    tasks = tasks.select(F.col("into").alias("block"), F.concat_ws("/", "block", "other").alias("task"))
+
+    chosen = blocks.join(units.drop("bands"), blocks["item"] == units["unit"]).select(
+        "block", "unit", "copies", F.col("seen.doc_id").alias("_id"), F.col("seen.a").alias("a"), F.col("seen.b").alias("b"))
+    texts = rows.join(chosen, ["a", "b"]).filter(F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["unit"])
+    pairs = texts.join(tasks, "block").select("task", "block", "unit", "copies", "text")
     links = stored(pairs.repartition("task").sortWithinPartitions("task")
                    .mapInArrow(_compare, "item binary, grp binary, n_links long"), "links")
 
