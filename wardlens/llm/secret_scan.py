@@ -4,7 +4,7 @@ Known formats are found by pattern. Beyond them, the value assigned to a
 credential word (password, token, key ...) is cut into dictionary words, dates,
 repeats, keyboard walks and brute-force spans so that the number of guesses
 needed is smallest. A value that still takes many guesses is a secret; a
-placeholder such as "password123" is not.
+placeholder such as "password123" is not, and neither is a quoted phrase.
 """
 
 from __future__ import annotations
@@ -12,7 +12,10 @@ from __future__ import annotations
 import json
 import math
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,7 @@ HINTS = ("passw", "passphrase", "pwd", "secret", "token", "key", "credential")
 # Whole values that stand for a secret kept elsewhere: ${NAME}, $NAME, {{ name }}, %s, %(name)s, %NAME%, <name>, ****.
 PLACEHOLDER = re.compile(r"""(?:\$?\{{1,2}\s*[\w.-]+\s*\}{1,2}|\$[A-Z_][A-Z0-9_]*|%[sd]|%\(\w+\)s|%\w+%|<[\w\s.-]+>|\*+)[.:!?)\]}]*""")
 LEAST_BITS = 45.0
-LONGEST_WORD = 24
+SHORTEST_WORD, LONGEST_WORD = 3, 24
 
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?(?:0[1-9]|1[0-2])(?:[-/._]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:19|20)\d\d")
@@ -52,56 +55,87 @@ def alphabet_bits(value: str) -> float:
     return math.log2(max(size, 2))
 
 
-def guess_bits(value: str, words: dict[str, float]) -> float:
-    """log2 of the guesses for ``value`` under its cheapest segmentation.
+class Words(NamedTuple):
+    """Bits of known lowercase words, and the first three letters of each."""
 
-    ``words`` gives the bits of known lowercase words. Every further segment
-    costs one bit for the order of attempts. An empty value costs 0.
+    bits: dict[str, float]
+    openings: frozenset[str]
+
+
+def as_words(bits: dict[str, float]) -> Words:
+    return Words(bits, frozenset(w[:SHORTEST_WORD] for w in bits))
+
+
+def repeats(value: str, size: int) -> list[int]:
+    """For each place, where the block of ``size`` characters that starts there stops repeating."""
+    n = len(value)
+    same, ends = 0, [0] * n
+    for i in range(n - size - 1, -1, -1):  # same: how many characters from i on equal the one a block further
+        same = same + 1 if value[i] == value[i + size] else 0
+        ends[i] = i + size + same // size * size
+    return ends
+
+
+def walks(low: str) -> list[int]:
+    """For each place, where a walk over neighbouring keys that starts there ends."""
+    n = len(low)
+    ways = [NEXT_KEY.get(pair) for pair in zip(low, low[1:])]
+    ends = list(range(1, n + 1))
+    for i in range(n - 2, -1, -1):
+        if ways[i]:
+            ends[i] = ends[i + 1] if i + 1 < n - 1 and ways[i + 1] == ways[i] else i + 2
+    return ends
+
+
+def guess_bits(value: str, words: Words) -> float:
+    """log2 of the guesses for ``value`` under its cheapest segmentation, in time that grows with its length.
+
+    Every further segment costs one bit for the order of attempts. An empty value costs 0.
     """
     low, n = value.lower(), len(value)
+    low = low if len(low) == n else value
     per_character = alphabet_bits(value)
+    typed = [(size, repeats(value, size)) for size in (1, 2, 3, 4)]  # a short block again and again
+    walked = walks(low)
     best = [0.0] + [math.inf] * n
     for i in range(n):
         here = best[i] + (1.0 if i else 0.0)
-
-        def offer(end: int, bits: float) -> None:
-            best[end] = min(best[end], here + bits)
-
         best[i + 1] = min(best[i + 1], best[i] + per_character)  # brute force goes on without a new segment
-        for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
-            bits = words.get(low[i:end])
-            if bits is not None:
-                offer(end, bits + (0.0 if value[i:end].islower() else 1.0))
-        date = DATE.match(value, i)
+        if low[i:i + SHORTEST_WORD] in words.openings:
+            for end in range(i + SHORTEST_WORD, min(n, i + LONGEST_WORD) + 1):
+                bits = words.bits.get(low[i:end])
+                if bits is not None:
+                    best[end] = min(best[end], here + bits + (0.0 if value[i:end].islower() else 1.0))
+        date = DATE.match(value, i) if value[i].isdecimal() else None
         if date:
-            offer(date.end(), DATE_BITS)
-        for size in (1, 2, 3, 4):  # a short block typed again and again
-            end = i + size
-            while value[end:end + size] == value[i:i + size] and end + size <= n:
-                end += size
-            if end > i + size:
-                offer(end, size * per_character + math.log2(end - i))
-        end, way = i + 1, NEXT_KEY.get((low[i], low[i + 1])) if i + 1 < n else None
-        while way and end < n and NEXT_KEY.get((low[end - 1], low[end])) == way:
-            end += 1
-        if end - i >= 3:
-            offer(end, math.log2(2 * sum(map(len, KEY_ROWS)) * (end - i)))
+            best[date.end()] = min(best[date.end()], here + DATE_BITS)
+        for size, ends in typed:
+            if ends[i] > i + size:
+                best[ends[i]] = min(best[ends[i]], here + size * per_character + math.log2(ends[i] - i))
+        if walked[i] - i >= 3:
+            best[walked[i]] = min(best[walked[i]], here + math.log2(2 * sum(map(len, KEY_ROWS)) * (walked[i] - i)))
     return best[n]
 
 
+def is_prose(value: str) -> bool:
+    """Whether a quoted value is a phrase of three or more plain words, as in reported speech."""
+    parts = value.split()
+    return len(parts) >= 3 and all(re.sub(r"['’-]", "", p.strip(".,;:!?…()")).isalpha() for p in parts)
+
+
 @lru_cache(maxsize=2)
-def known_words(tokenizer_json: str) -> dict[str, float]:
+def known_words(tokenizer_json: str) -> Words:
     """Bits of each alphabetic vocabulary entry: the log2 of its place in the vocabulary, frequent ones first."""
     vocab = json.loads(tokenizer_json)["model"]["vocab"]
     words: dict[str, float] = {}
     for token, i in vocab.items():
         word = token.removesuffix("</w>")
-        if len(word) >= 3 and word.isascii() and word.isalpha():
+        if SHORTEST_WORD <= len(word) and word.isascii() and word.isalpha():
             words[word] = min(words.get(word, math.inf), math.log2(i + 2))
-    return words
+    return as_words(words)
 
 
-def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, int, int]]:
+def secret_spans(text: str | None, words: Words) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, ordered by start and kind. A null or empty text has none."""
     if not text:
         return []
@@ -110,10 +144,12 @@ def secret_spans(text: str | None, words: dict[str, float]) -> list[tuple[str, i
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= ASSIGN_LEAST]
-        known = list(found)
+        known = sorted((a, b) for _, a, b in found)
+        starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
         for m in CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if PLACEHOLDER.fullmatch(text, start, end) or any(a < end and start < b for _, a, b in known):
+            before = bisect_left(starts, end)  # known spans that begin before this value ends
+            if before and reach[before - 1] > start or PLACEHOLDER.fullmatch(text, start, end) or is_prose(text[start:end]):
                 continue
             if guess_bits(text[start:end], words) >= LEAST_BITS:
                 found.append(("guess", start, end))
