@@ -253,16 +253,12 @@ def train_random_forest(spark: SparkSession, root: str, out: str | None = None)
     return ModelingRun(spark, root, out).train_and_record("random_forest", RF_PARAMS)
 
 
-def score_stays(spark: SparkSession, root: str, model_path: str | None = None, out: str | None = None) -> DataFrame:
-    """Job: load a saved boosted-tree model and score every stay; the narrow score table is stored.
+def score_stays(spark: SparkSession, root: str, model_path: str, out: str | None = None) -> DataFrame:
+    """Job: load the boosted trees saved at ``model_path`` and score every stay; the narrow score table is stored.
 
-    Without ``model_path`` the model is first trained and saved by the boosted
-    trees job.
+    ``year`` is the year of admission, which every stay has.
     """
     run = ModelingRun(spark, root, out)
-    if model_path is None:
-        run.train_and_record("boosted_trees", GBT_PARAMS)
-        model_path = f"{run.out}/models/boosted_trees"
     scores = score_with(PipelineModel.load(model_path), run.design)
     years = run.features["cohort"].select("stay_id", F.year("stay_start").alias("year"))
     narrow = scores.join(years, "stay_id", "left").select("stay_id", LABEL, "score", F.col("year").cast("int"))
