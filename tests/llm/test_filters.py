@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+import regex
 from texts import documents, frame, prose
 
 from wardlens.llm import line_dedup, mixing, quality_rules
@@ -24,6 +25,27 @@ def test_measures_match_a_plain_count(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(((d[0], *measures(d[1])) for d in documents()), key=str)
 
 
+def kept_by_hand(text):
+    """The further rules, for a text that passes the base check."""
+    words = WORD.findall(text)
+    n_words, chars, symbols, repeated, _, _ = measures(text)
+    lines = [x for x in text.split("\n") if WORD.search(x)]
+    capitals = len(regex.findall(r"\p{Lu}", text))
+    lettered = sum(bool(regex.search(r"\p{L}", w)) for w in words)
+    return (3 * n_words <= chars <= 10 * n_words and 10 * symbols <= n_words and 2 * repeated <= len(lines)
+            and 10 * capitals <= 4 * chars and 10 * lettered >= 7 * n_words)
+
+
+def test_verdicts_match_rules_applied_by_hand(spark):
+    # Made-up junk of each kind beside prose.
+    texts = [prose(k, 120) for k in range(6)] + [prose(7, 80).upper(), " | ".join(prose(8, 80).split()), " ".join("12 " + w for w in prose(9, 80).split()),
+                                                 prose(10, 70) + "\nx" * 90, "a b " + " ".join(prose(11, 400).replace("the", "")[i::40][:2] for i in range(90))]
+    rows = documents() + [(500 + i, t, None, None, None, None) for i, t in enumerate(texts)]
+    want = sorted(((r[0], not measures(r[1])[5] and kept_by_hand(r[1])) for r in rows), key=str)
+    got = quality_rules.judged(frame(spark, rows)).select("row.doc_id", "kept").collect()
+    assert sorted(map(tuple, got), key=str) == want and len({k for _, k in want}) == 2
+
+
 def test_the_order_of_rules_changes_no_verdict(spark):
     # Made-up junk: capitals, symbols, and a clean text.
     rows = [(1, prose(1, 80).upper(), None, None, None, None), (2, " | ".join(prose(2, 80).split()), None, None, None, None),
@@ -68,6 +90,29 @@ def test_copies_of_an_article_keep_their_text(spark):
     assert sorted(map(tuple, cleaned)) == sorted((i, t, h) for i, t, h, *_ in rows)
 
 
+def test_copies_lose_the_footer_of_their_site_and_nothing_else(spark):
+    article = "\n".join(prose(k, 12) for k in range(12))
+    copies = [f"{article}\n{prose(900 + i, 4)}\nall rights reserved" for i in range(40)]
+    pages = [f"{prose(2000 + i, 60)}\nall rights reserved" for i in range(40)]
+    rows = [(i, t, "site", None, None, None) for i, t in enumerate(copies + pages)]
+    cleaned = line_dedup.without_boilerplate(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, cleaned)) == [(i, t.removesuffix("\nall rights reserved")) for i, t, *_ in rows]
+
+
+def test_shares_match_a_plain_count(spark):
+    lines = [prose(k, 9) for k in range(60)]
+    rows = []
+    for i in range(300):  # the k-th line is on about one page in k + 2 of its site
+        own = [prose(5000 + i, 80), *[x for k, x in enumerate(lines) if (i * 7919 + k * 104729) % (k + 2) == 0 and k % 4 == i % 4]]
+        rows.append((i, "\n".join(own), f"site{i % 2}", None, None, None))
+    want = []
+    for i, t, site, *_ in rows:
+        mates = [set(r[1].split("\n")) for r in rows if r[2] == site]
+        want.append((i, "\n".join(x for x in t.split("\n") if sum(x in m for m in mates) <= 0.08 * len(mates))))
+    cleaned = line_dedup.without_boilerplate(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, cleaned)) == want and want != [r[:2] for r in rows]
+
+
 def labelled(n):
     # Made-up labelled texts: one word gives the domain away.
     mark = {"good": "lovely", "poor": "blah", "toxic": "insult"}

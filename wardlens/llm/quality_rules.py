@@ -73,13 +73,13 @@ def base_failed() -> Column:
 
 
 def rule_order(docs: DataFrame, rules: dict[str, str], text: str = "text") -> list[str]:
-    """Rule names by rejections per second on a bounded sample, best first.
+    """Rule names by rejections per second on a random sample of about ``SAMPLE_DOCUMENTS`` rows, best first.
 
-    The sample is the first ``SAMPLE_DOCUMENTS`` rows, so only as many files are
-    opened as hold them.
+    The sample is drawn from all rows, measured once and written to the shared
+    folder; no text reaches the driver.
     """
-    first = docs.select(F.col(text).cast("string").alias("text")).take(SAMPLE_DOCUMENTS)
-    drawn = docs.sparkSession.createDataFrame([(r.text,) for r in first], "text string")
+    texts = docs.select(F.col(text).alias("text"))
+    drawn = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())), seed=7)
     sample = stored(measured(drawn).drop("row").filter(~base_failed()), "rule-sample")
     passes = sample.withColumn("_pass", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_PASSES))))
 
@@ -111,7 +111,10 @@ def judged(docs: DataFrame, rules: dict[str, str] | None = None, text: str = "te
 
 
 def keep_good(docs: DataFrame, rules: dict[str, str] | None = None, text: str = "text") -> DataFrame:
-    """The documents that no rule rejects, with their columns as they were."""
+    """The documents that no rule rejects, with their columns as they were.
+
+    Null, empty and very short texts are rejected; repeated rows fare alike.
+    """
     return judged(docs, rules, text).filter("kept").select("row.*")
 
 
