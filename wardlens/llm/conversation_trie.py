@@ -82,7 +82,8 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Tri
               .select("conv_id", F.lit(1).alias("leaf")))
 
     # A node belongs to its smallest conversation, which then owns all its deeper nodes as well.
-    owners = prefixes.groupBy(*NODE).agg(F.min("conv_id").alias("owner"))
+    # Written first, so that Spark can split the join where many conversations share an opening.
+    owners = stored(prefixes.groupBy(*NODE).agg(F.min("conv_id").alias("owner")), "owners")
     path = Window.partitionBy("conv_id")
     owned = prefixes.join(owners, NODE).join(leaves, "conv_id", "left").select(
         "*", F.lag("owner").over(path.orderBy("depth")).alias("parent"),

@@ -8,14 +8,16 @@ The first digit is content-defined: of the 32-byte strings inside a 200-byte
 window, the one with the smallest hash. Equal windows share it at the same
 offset, and neighbouring windows mostly share it too, so one row stands for all
 windows around it. Counting these digits over the corpus drops most text at
-once. The windows of the rest are sorted by their remaining digits in batches
-of whole groups. A digit shared by very many rows is not gathered: its windows
-are counted by fingerprint instead, combined before the shuffle.
+once. Groups that fit one task are sorted there by their remaining digits. A larger
+group takes another pass over all machines: rows with equal bytes are counted
+together before the shuffle, and the different ones are split by the next bytes
+that their windows have in common, until every group fits.
 """
 
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +32,7 @@ DEPTH = 200
 DIGIT = 32
 CHUNK_BYTES = 1 << 18
 BATCH_BYTES = 4 << 20
-GATHERED_ROWS = 20_000
+SORTED_ROWS = 20_000  # different strings of a group that one task sorts
 
 _A32, _B32 = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 _A64, _B64 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -108,15 +110,19 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
-CONTEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copied", pa.bool_()), ("gathered", pa.bool_()),
-                      ("digit", pa.int64()), ("first", pa.int64()), ("offset", pa.int32()), ("bytes", pa.binary())])
+# Windows of one run: their text, whether it has copies, the number of the first window, how far the first digit lies
+# behind it, and all their bytes. The digit lies between ``least`` and ``most`` bytes behind the start of each window.
+CONTEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copied", pa.bool_()), ("digit", pa.int64()), ("first", pa.int64()),
+                      ("offset", pa.int32()), ("bytes", pa.binary()), ("least", pa.int32()), ("most", pa.int32())])
+CONTEXT_COLUMNS = ("a long, b long, copied boolean, digit long, first long, offset int, bytes binary, least int, most int")
+
+
+def _context_rows(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CONTEXTS)], schema=CONTEXTS)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes behind each remaining run, a few MB at a time: a monotonous text has a run at every byte."""
-    def flushed(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), CONTEXTS)], schema=CONTEXTS)
-
     for batch in slices(batches, "text"):
         a, b, copies = (batch.column(c).to_pylist() for c in ("a", "b", "copies"))
         rows, size = [], 0
@@ -124,14 +130,38 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.encode()
             for r in runs:
                 first, count = r["run"] >> 16, (r["run"] >> 8 & 255) + 1
-                rows.append((a[i], b[i], copies[i] > 1, r["gathered"], r["digit"], first, r["run"] & 255,
-                             data[first:first + count + DEPTH - 1]))
+                rows.append((a[i], b[i], copies[i] > 1, r["digit"], first, r["run"] & 255, data[first:first + count + DEPTH - 1],
+                             0, DEPTH - DIGIT))
                 size += count + DEPTH
                 if size > BATCH_BYTES:
-                    yield flushed(rows)
+                    yield _context_rows(rows)
                     rows, size = [], 0
         if rows:
-            yield flushed(rows)
+            yield _context_rows(rows)
+
+
+def narrowed(row: dict) -> list[tuple]:
+    """A row's windows in two halves by the place of their digit, each with the next digit: the bytes that all windows
+    of such a half have in common. Equal windows get into equal halves."""
+    middle, found = (row["least"] + row["most"]) // 2, []
+    for least, most in ((row["least"], middle), (middle + 1, row["most"])):
+        last_offset = row["offset"] - (len(row["bytes"]) - DEPTH)  # of the row's last window
+        high, low = min(most, row["offset"]), max(least, last_offset)
+        if low > high:
+            continue
+        skipped = row["offset"] - high
+        common = row["bytes"][row["offset"] - least:row["offset"] - most + DEPTH]
+        digit = hashlib.blake2b(common, digest_size=8, key=struct.pack("<qhh", row["digit"], least, most)).digest()
+        found.append((row["a"], row["b"], row["copied"], int.from_bytes(digit, "little", signed=True), row["first"] + skipped, high,
+                      row["bytes"][skipped:row["offset"] - low + DEPTH], least, most))
+    return found
+
+
+def _next_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "bytes"):
+        rows = [half for row in batch.to_pylist() for half in narrowed(row)]
+        if rows:
+            yield _context_rows(rows)
 
 
 def _windows(contexts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -203,42 +233,50 @@ def _sorted_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield spans(pa.Table.from_batches(held))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per window of a digit that too many rows share: its 128-bit fingerprint and place."""
-    for batch in slices(batches, "bytes"):
-        contexts = batch.column("bytes").to_pylist()
-        row, place, _ = _windows(contexts)
-        prints = [hashlib.blake2b(contexts[r][p:p + DEPTH], digest_size=16).digest()
-                  for r, p in zip(row.tolist(), place.tolist())]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(batch.column("a").to_numpy()[row]), pa.array(batch.column("b").to_numpy()[row]),
-             pa.array(batch.column("first").to_numpy()[row] + place), pa.array(prints, pa.binary()),
-             pa.array(batch.column("copied").to_numpy(zero_copy_only=False)[row])],
-            names=["a", "b", "start", "window", "copied"])
-
-
-def repeated_spans(rows: DataFrame, gathered_rows: int = GATHERED_ROWS) -> DataFrame:
+def sorted_in_tasks(contexts: DataFrame) -> DataFrame:
+    """a, b, start and end of repeated windows, each group of a digit being sorted in one task."""
+    return contexts.repartition("digit").sortWithinPartitions("digit").mapInArrow(_sorted_through, "a long, b long, start long, end long")
+
+
+def sorted_in_passes(contexts: DataFrame, most_rows: int) -> list[DataFrame]:
+    """The same for groups too large for one task, by further passes over all machines.
+
+    Each pass counts rows with equal bytes together: all their windows are
+    repeated, and one of them stands for the others from then on. Groups of up to
+    ``most_rows`` different rows are then sorted in one task; the rest are split by
+    their next digit. A group without others leaves.
+    """
+    found = []
+    while not contexts.isEmpty():
+        keyed = contexts.withColumns({"x": F.xxhash64("offset", "bytes"), "y": F.xxhash64(F.lit(7), "offset", "bytes")})
+        one = F.struct("a", "b", "first", "copied", "offset", "bytes", "least", "most")
+        different = stored(keyed.groupBy("digit", "x", "y").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")), "different-rows")
+        often = stored(different.filter("n > 1").select("digit", "x", "y"), "equal-rows")
+        found.append(keyed.join(often, ["digit", "x", "y"]).select(
+            "a", "b", F.col("first").alias("start"), (F.col("first") + F.octet_length("bytes")).alias("end")))
+        sizes = stored(different.groupBy("digit").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "group-sizes")
+        rest = different.join(sizes, "digit").select("digit", "rows", "one.*", (F.col("n") > 1).alias("again"))
+        rest = rest.withColumn("copied", F.col("copied") | F.col("again")).select("rows", *CONTEXTS.names)
+        found.append(sorted_in_tasks(rest.filter(F.col("rows") <= most_rows).drop("rows")))
+        contexts = stored(rest.filter(F.col("rows") > most_rows).drop("rows").mapInArrow(_next_digits, CONTEXT_COLUMNS), "window-contexts")
+    return found
+
+
+def repeated_spans(rows: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame:
     """a, b and spans: the byte ranges that repeated windows cover in each distinct text.
 
     ``rows`` holds a, b (the text's fingerprint) and text, one row per document.
     """
     runs = stored(rows.mapInArrow(_runs, "a long, b long, digit long, run long"), "window-runs")
-    shared = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    kept = (runs.join(shared, "digit").select("a", "b", F.struct("digit", "run", (F.col("n") <= gathered_rows).alias("gathered"))
-                                              .alias("run"))
-            .groupBy("a", "b").agg(F.collect_set("run").alias("runs")))
+    shared = stored(runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-digits")
+    kept = (runs.join(shared, "digit").groupBy("a", "b").agg(F.collect_set(F.struct("digit", "run")).alias("runs")))
     texts = rows.join(kept, ["a", "b"]).groupBy("a", "b").agg(
         F.first("text").alias("text"), F.first("runs").alias("runs"), F.count(F.lit(1)).alias("copies"))
-    contexts = texts.mapInArrow(_contexts, "a long, b long, copied boolean, gathered boolean, digit long, first long,"
-                                           " offset int, bytes binary")
-    contexts = stored(contexts, "window-contexts")
-    sorted_rows = contexts.filter("gathered").repartition("digit").sortWithinPartitions("digit")
-    found = sorted_rows.mapInArrow(_sorted_through, "a long, b long, start long, end long")
-
-    windows = contexts.filter("NOT gathered").mapInArrow(
-        _fingerprints, "a long, b long, start long, window binary, copied boolean")
-    often = windows.groupBy("window").agg((F.count(F.lit(1)) + F.max(F.col("copied").cast("int"))).alias("n")).filter("n > 1")
-    found = found.unionByName(windows.join(often, "window").select("a", "b", "start", (F.col("start") + DEPTH).alias("end")))
+    contexts = stored(texts.mapInArrow(_contexts, CONTEXT_COLUMNS), "window-contexts")
+    large = shared.filter(F.col("n") > sorted_rows).select("digit")
+    found = sorted_in_tasks(contexts.join(large, "digit", "left_anti"))
+    for more in sorted_in_passes(contexts.join(large, "digit", "left_semi"), sorted_rows):
+        found = found.unionByName(more)
     return found.groupBy("a", "b").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
@@ -258,7 +296,7 @@ def without_spans(text: str | None, spans: list[dict] | None) -> tuple[int, int,
 
 
 def with_unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                      gathered_rows: int = GATHERED_ROWS) -> DataFrame:
+                      sorted_rows: int = SORTED_ROWS) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept (bytes) of every whole text.
 
     Every byte covered by a 200-byte string that also starts elsewhere, in the
@@ -268,7 +306,7 @@ def with_unique_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(7), text).alias("b"),
                        F.col(text).alias("text"))
-    spans = repeated_spans(rows.select("a", "b", "text"), gathered_rows)
+    spans = repeated_spans(rows.select("a", "b", "text"), sorted_rows)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [without_spans(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
