@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.sources.csv_records import csv_records
 from wardlens.sources.schemas import RAW_SCHEMAS
 
 CLINICAL_TABLES = ("patients", "encounters", "conditions", "careplans", "medications", "observations")
@@ -37,16 +38,11 @@ def read_typed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     The header is skipped, a value that does not fit its type fails the read,
     doubled quotes inside a quoted value are unescaped, and quoted values may
-    hold line breaks. An empty field is null, "" is an empty text. One file is
-    read by one task, so large exports should come as many files.
+    hold line breaks. An empty field is null, "" is an empty text. A large file is
+    read by many tasks.
     """
-    return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("escape", '"')
-            .option("multiLine", True)
-            .option("nullValue", "\u0000")  # what an unquoted empty field is read as, unlike ""
-            .csv(path))
+    options = {"mode": "FAILFAST", "escape": '"', "nullValue": "\u0000"}  # what an unquoted empty field is read as, unlike ""
+    return csv_records(spark, path).select(F.from_csv("record", RAW_SCHEMAS[name].toDDL(), options).alias("row")).select("row.*")
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
