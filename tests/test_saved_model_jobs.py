@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from wardlens.plans import attribution, cohort, model_reports, overview
+from wardlens.plans import attribution, cohort, export, export_scores, model_reports, overview
 from wardlens.plans import modeling as md
 
 
@@ -49,6 +49,26 @@ def test_reports_of_a_saved_model_keep_their_totals(spark, trained, no_fitting,
         assert m["support"] == positives
 
 
+def test_an_export_without_declared_types_gets_the_same_scores(spark, trained, no_fitting, tmp_path):
+    path, want = trained
+    features = export.model_features_export(spark, data_dir("odd"), str(tmp_path / "zone"), 2026, 6).drop("year", "month")
+    shuffled = features.select(F.lit("x").alias("note"), *reversed(features.columns))
+    shuffled.write.option("header", True).csv(str(tmp_path / "other"))
+    for folder in (tmp_path / "zone" / "year=2026" / "month=06", tmp_path / "other"):
+        got = export_scores.feature_export_scores(spark, str(folder), path, str(tmp_path / "out")).collect()
+        assert {r.stay_id: r.score for r in got} == want
+    kinds = {r.column_name: r.inferred_type for r in spark.read.parquet(str(tmp_path / "out" / "column_types")).collect()}
+    assert (kinds["los"], kinds["latest_a1c"], kinds["stay_id"]) == ("whole number", "decimal number", "text")
+
+    features.withColumn("latest_a1c", F.lit(None).cast("string")).write.option("header", True).csv(str(tmp_path / "empty"))
+    got = export_scores.feature_export_scores(spark, str(tmp_path / "empty"), path, str(tmp_path / "out"))
+    assert got.where("score BETWEEN 0 AND 1").count() == len(want)
+    for name, broken in (("los", features.drop("los")), ("age", features.withColumn("age", F.lit("old")))):
+        broken.write.option("header", True).csv(str(tmp_path / f"no-{name}"))
+        with pytest.raises(ValueError, match=name):
+            export_scores.feature_export_scores(spark, str(tmp_path / f"no-{name}"), path, str(tmp_path / "out"))
+
+
 def test_importance_ranks_by_mean_size_and_tells_the_direction(spark):
     rows = [(f"s{i}", "los", 0.1 * i, float(i)) for i in range(5)] + [(f"s{i}", "age", -0.2 * i, float(i)) for i in range(5)]
     rows += [(f"s{i}", "flat", 0.01, 1.0) for i in range(5)] + [("s9", "age", 0.0, None)]
