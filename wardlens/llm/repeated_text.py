@@ -110,11 +110,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
-# Windows of one run: their text, whether it has copies, the number of the first window, how far the first digit lies
-# behind it, and all their bytes. The digit lies between ``least`` and ``most`` bytes behind the start of each window.
-CONTEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copied", pa.bool_()), ("digit", pa.int64()), ("first", pa.int64()),
-                      ("offset", pa.int32()), ("bytes", pa.binary()), ("least", pa.int32()), ("most", pa.int32())])
-CONTEXT_COLUMNS = ("a long, b long, copied boolean, digit long, first long, offset int, bytes binary, least int, most int")
+# Windows of one run: their text, whether it has copies, whether many rows share the digit, the number of the first
+# window, how far the digit lies behind it, and all their bytes. The digit lies between ``least`` and ``most`` bytes behind
+# the start of each window.
+CONTEXTS = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("copied", pa.bool_()), ("large", pa.bool_()), ("digit", pa.int64()),
+                      ("first", pa.int64()), ("offset", pa.int32()), ("bytes", pa.binary()), ("least", pa.int32()), ("most", pa.int32())])
+CONTEXT_COLUMNS = ("a long, b long, copied boolean, large boolean, digit long, first long, offset int, bytes binary, least int,"
+                   " most int")
 
 
 def _context_rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -130,7 +132,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = text.encode()
             for r in runs:
                 first, count = r["run"] >> 16, (r["run"] >> 8 & 255) + 1
-                rows.append((a[i], b[i], copies[i] > 1, r["digit"], first, r["run"] & 255, data[first:first + count + DEPTH - 1],
+                rows.append((a[i], b[i], copies[i] > 1, r["large"], r["digit"], first, r["run"] & 255, data[first:first + count + DEPTH - 1],
                              0, DEPTH - DIGIT))
                 size += count + DEPTH
                 if size > BATCH_BYTES:
@@ -152,7 +154,7 @@ def narrowed(row: dict) -> list[tuple]:
         skipped = row["offset"] - high
         common = row["bytes"][row["offset"] - least:row["offset"] - most + DEPTH]
         digit = hashlib.blake2b(common, digest_size=8, key=struct.pack("<qhh", row["digit"], least, most)).digest()
-        found.append((row["a"], row["b"], row["copied"], int.from_bytes(digit, "little", signed=True), row["first"] + skipped, high,
+        found.append((row["a"], row["b"], row["copied"], row["large"], int.from_bytes(digit, "little", signed=True), row["first"] + skipped, high,
                       row["bytes"][skipped:row["offset"] - low + DEPTH], least, most))
     return found
 
@@ -246,17 +248,19 @@ def sorted_in_passes(contexts: DataFrame, most_rows: int) -> list[DataFrame]:
     ``most_rows`` different rows are then sorted in one task; the rest are split by
     their next digit. A group without others leaves.
     """
-    found = []
+    found, key = [], ["digit", "x", "y"]
     while not contexts.isEmpty():
-        keyed = contexts.withColumns({"x": F.xxhash64("offset", "bytes"), "y": F.xxhash64(F.lit(7), "offset", "bytes")})
-        one = F.struct("a", "b", "first", "copied", "offset", "bytes", "least", "most")
-        different = stored(keyed.groupBy("digit", "x", "y").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one")), "different-rows")
-        often = stored(different.filter("n > 1").select("digit", "x", "y"), "equal-rows")
-        found.append(keyed.join(often, ["digit", "x", "y"]).select(
-            "a", "b", F.col("first").alias("start"), (F.col("first") + F.octet_length("bytes")).alias("end")))
-        sizes = stored(different.groupBy("digit").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "group-sizes")
-        rest = different.join(sizes, "digit").select("digit", "rows", "one.*", (F.col("n") > 1).alias("again"))
-        rest = rest.withColumn("copied", F.col("copied") | F.col("again")).select("rows", *CONTEXTS.names)
+        keyed = contexts.withColumns({"x": F.xxhash64("offset", "bytes"), "y": F.xxhash64(F.lit(7), "offset", "bytes"),
+                                      "end": F.col("first") + F.octet_length("bytes")})
+        counted = stored(keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("n")), "equal-rows")
+        often = stored(counted.filter("n > 1").select(*key), "repeated-rows")
+        found.append(keyed.select(*key, "a", "b", F.col("first").alias("start"), "end").join(often, key).select("a", "b", "start", "end"))
+        # Few digits are left by now, and a group without others leaves before its bytes are sent anywhere.
+        sizes = stored(counted.groupBy("digit").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "group-sizes")
+        one = F.struct("a", "b", "copied", "large", "first", "offset", "bytes", "least", "most")
+        rest = keyed.join(sizes, "digit").groupBy(*key, "rows").agg(F.count(F.lit(1)).alias("n"), F.min(one).alias("one"))
+        rest = rest.select("digit", "rows", "one.*", (F.col("n") > 1).alias("again")).withColumn("copied", F.col("copied") | F.col("again"))
+        rest = stored(rest.select("rows", *CONTEXTS.names), "different-rows")
         found.append(sorted_in_tasks(rest.filter(F.col("rows") <= most_rows).drop("rows")))
         contexts = stored(rest.filter(F.col("rows") > most_rows).drop("rows").mapInArrow(_next_digits, CONTEXT_COLUMNS), "window-contexts")
     return found
@@ -268,14 +272,14 @@ def repeated_spans(rows: DataFrame, sorted_rows: int = SORTED_ROWS) -> DataFrame
     ``rows`` holds a, b (the text's fingerprint) and text, one row per document.
     """
     runs = stored(rows.mapInArrow(_runs, "a long, b long, digit long, run long"), "window-runs")
-    shared = stored(runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "shared-digits")
-    kept = (runs.join(shared, "digit").groupBy("a", "b").agg(F.collect_set(F.struct("digit", "run")).alias("runs")))
+    shared = runs.groupBy("digit").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    kept = (runs.join(shared, "digit").select("a", "b", F.struct("digit", "run", (F.col("n") > sorted_rows).alias("large")).alias("run"))
+            .groupBy("a", "b").agg(F.collect_set("run").alias("runs")))
     texts = rows.join(kept, ["a", "b"]).groupBy("a", "b").agg(
         F.first("text").alias("text"), F.first("runs").alias("runs"), F.count(F.lit(1)).alias("copies"))
     contexts = stored(texts.mapInArrow(_contexts, CONTEXT_COLUMNS), "window-contexts")
-    large = shared.filter(F.col("n") > sorted_rows).select("digit")
-    found = sorted_in_tasks(contexts.join(large, "digit", "left_anti"))
-    for more in sorted_in_passes(contexts.join(large, "digit", "left_semi"), sorted_rows):
+    found = sorted_in_tasks(contexts.filter("NOT large"))
+    for more in sorted_in_passes(contexts.filter("large"), sorted_rows):
         found = found.unionByName(more)
     return found.groupBy("a", "b").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
