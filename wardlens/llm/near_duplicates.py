@@ -166,11 +166,14 @@ def comparison_blocks(proposed: DataFrame, labels: DataFrame, size: int = BLOCK)
     """item and block: which items are compared together; ``proposed`` has item, grp and n, the size of the grp.
 
     Items with one label share a block while there are at most ``size``. Otherwise
-    an item belongs to its largest grp, and a grp with over ``size`` such items is
+    an item belongs to its largest grp or one that overlaps it, and a grp with over ``size`` such items is
     cut into parts by a hash.
     """
     few = labels.groupBy("label").agg((F.count(F.lit(1)) <= size).alias("few"))
-    home = proposed.groupBy("item").agg(F.max(F.struct("n", "grp")).getField("grp").alias("home"))
+    largest = proposed.groupBy("item").agg(F.max(F.struct("n", "grp")).alias("home"))
+    # Near copies miss some of their common grps here and there. Each grp therefore follows the largest home among its items.
+    leads = proposed.join(largest, "item").groupBy("grp").agg(F.max("home").getField("grp").alias("lead"))
+    home = largest.select("item", F.col("home.grp").alias("grp")).join(leads, "grp").select("item", F.col("lead").alias("home"))
     placed = (labels.join(few, "label").join(home, "item")
               .select("item", F.when(F.col("few"), F.xxhash64("label")).otherwise(F.xxhash64("home", F.lit("home"))).alias("home")))
     parts = placed.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
