@@ -33,7 +33,17 @@ def clean_scores(scored: DataFrame, y: str, p: str) -> DataFrame:
 
 
 BUCKET_ROWS = 100_000
-MOST_BUCKETS = 1024
+FIRST_RANGES = 1024
+
+
+def _cut_again(ranged: DataFrame, order_col: str, cuts: int) -> DataFrame:
+    """Split every range of ``_bucket`` into ``cuts`` parts of about equal size, numbered in the same order."""
+    quantiles = F.percentile_approx(order_col, [i / cuts for i in range(1, cuts)], 10000)
+    # One row per first range, so the broadcast holds FIRST_RANGES rows at most.
+    edges = F.broadcast(ranged.groupBy("_bucket").agg(quantiles.alias("_edges")))
+    part = F.coalesce(F.size(F.filter("_edges", lambda e: e < F.col(order_col))), F.lit(0))
+    return (ranged.join(edges, "_bucket").withColumn("_bucket", F.col("_bucket").cast("long") * cuts + part)
+            .select(*ranged.columns))
 
 
 def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: bool = True,
@@ -41,18 +51,22 @@ def running_totals(df: DataFrame, order_col: str, measures, by=(), descending: b
     """Add ``cum_<m>`` = sum of ``m`` over rows of the group ordered at or before this one.
 
     ``df`` must hold one row per (group, order value). The order column is cut
-    at its approximate quantiles into ranges of about ``bucket_rows`` rows (at most
-    ``MOST_BUCKETS`` ranges, whose edges reach the driver), totals run inside each range, and each range adds the
-    totals of the ranges before it.
+    at its approximate quantiles into ranges of about ``bucket_rows`` rows, totals
+    run inside each range, and each range adds the totals of the ranges before
+    it. The edges of up to ``FIRST_RANGES`` ranges reach the driver; where these
+    would hold more rows, each is cut a second time at its own quantiles.
     """
     by = list(by)
-    fractions = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    fractions = [i / FIRST_RANGES for i in range(1, FIRST_RANGES)]
     edges, n = df.agg(F.percentile_approx(order_col, fractions, 10000), F.count(order_col)).first()
-    step = max(1, MOST_BUCKETS * bucket_rows // max(n, 1))
+    step = max(1, FIRST_RANGES * bucket_rows // max(n, 1))
     edges = sorted(set(float(e) for e in (edges or [])[step - 1::step]))
     bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>"),
                              lambda e: e < F.col(order_col)))
     b = df.withColumn("_bucket", bucket)
+    cuts = -(-n // (FIRST_RANGES * bucket_rows))
+    if cuts > 1:
+        b = _cut_again(b, order_col, cuts)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w_in = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     inner = b.select("*", *[F.sum(m).over(w_in).alias(f"_in_{m}") for m in measures])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens import config
 from wardlens.functions import norm_id
+from wardlens.operators.evaluation import running_totals
 from wardlens.plans import attribution
 from wardlens.plans.modeling import score_with
 from wardlens.session import work_dir
@@ -23,6 +24,27 @@ def main_reasons(attributions: DataFrame, most: int = REASONS) -> DataFrame:
         F.transform(F.slice(F.sort_array(F.collect_list(raising)), 1, most), lambda x: x.feature).alias("reasons"))
 
 
+def with_priority(listed: DataFrame) -> DataFrame:
+    """Add ``priority``: 1, 2, ... within ``discharge_month`` by score from the top, ties by stay_id.
+
+    Rows are only sorted within shelves of equal month, score and first two
+    characters of the stay_id; counts of the shelves before give each its start,
+    so neither a month nor a very common score lands in one task.
+    """
+    shelf = ["discharge_month", "score", "_shelf"]
+    listed = listed.withColumn("_shelf", F.substring("stay_id", 1, 2))
+    sizes = listed.groupBy(*shelf).agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_totals(sizes.groupBy("discharge_month", "score").agg(F.sum("_n").alias("_n")), "score", ["_n"],
+                          ["discharge_month"])
+    earlier = Window.partitionBy("discharge_month", "score").orderBy("_shelf").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (sizes.withColumn("_earlier", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+              .join(upto, ["discharge_month", "score"])
+              .select(*shelf, (F.col("cum__n") - F.col("_n") + F.col("_earlier")).alias("_start")))
+    place = F.row_number().over(Window.partitionBy(*shelf).orderBy("stay_id"))
+    return (listed.withColumn("_place", place).join(starts, shelf)
+            .withColumn("priority", (F.col("_start") + F.col("_place")).cast("int")).drop("_shelf", "_start", "_place"))
+
+
 def worklist(scored: DataFrame, reasons: DataFrame, threshold: float = config.OPERATING_THRESHOLD) -> DataFrame:
     """Flagged stays (stay_id, patient_id, stay_end, death_date, score) ranked within their month of discharge.
 
@@ -31,9 +53,8 @@ def worklist(scored: DataFrame, reasons: DataFrame, threshold: float = config.OP
     alive = F.col("death_date").isNull() | (F.col("death_date") > F.col("stay_end"))
     listed = scored.where((F.col("score") >= threshold) & F.col("stay_end").isNotNull() & alive)
     listed = listed.withColumn("discharge_month", F.trunc("stay_end", "month"))
-    order = Window.partitionBy("discharge_month").orderBy(F.desc("score"), "stay_id")
-    return listed.join(reasons, "stay_id", "left").select(
-        "stay_id", "patient_id", "discharge_month", F.row_number().over(order).alias("priority"), "score",
+    return with_priority(listed).join(reasons, "stay_id", "left").select(
+        "stay_id", "patient_id", "discharge_month", "priority", "score",
         F.when(F.col("score") < config.TIER_HIGH_CUTOFF, "Medium").otherwise("High").alias("risk_tier"),
         (config.EFFICACY * config.READMISSION_COST * F.col("score") - config.INTERVENTION_COST).alias("expected_net_savings"),
         F.coalesce("reasons", F.array().cast("array<string>")).alias("reasons"))
