@@ -215,10 +215,10 @@ def build_model_features(cohort: DataFrame, utilization: DataFrame, conditions:
 
 
 class ClinicalTables:
-    """The six raw tables of one folder, read lazily once each."""
+    """The six raw tables of one folder, read lazily once each; ``tables`` replaces those it names."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self._cache = spark, root, {}
+    def __init__(self, spark: SparkSession, root: str, tables: dict | None = None):
+        self.spark, self.root, self._cache = spark, root, dict(tables or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
