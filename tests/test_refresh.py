@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from helpers import data_dir
-from wardlens.plans import refresh
+from wardlens.plans import features, refresh
 from wardlens.plans.features import ClinicalTables, all_feature_tables
 from wardlens.sources import CLINICAL_TABLES, read_clinical
 
@@ -23,3 +23,17 @@ def test_refresh_equals_a_full_build_and_repeats_change_nothing(spark, tmp_path)
     assert set(before) <= set(kinds) and set(kinds.values()) == {"new", "changed", "same"}
     again = refresh.refresh_features(spark, stored, earlier, delivery)
     assert [r.change for r in again.select("change").distinct().collect()] == ["same"]
+
+
+def test_the_model_ready_table_is_assembled_from_written_tables(spark, tmp_path, monkeypatch):
+    read = {}
+
+    def recorded(df, path, keep=features.materialize):
+        read[path.removeprefix(f"{tmp_path}/")] = {f.split("/")[-2 if "/part-" in f else -1] for f in df.inputFiles()}
+        return keep(df, path)
+
+    for module in (features, refresh):
+        monkeypatch.setattr(module, "materialize", recorded)
+    refresh.store_features(spark, {t: read_clinical(spark, data_dir("odd"), t) for t in CLINICAL_TABLES}, str(tmp_path))
+    assert read["version=0/model_features"] == {"cohort", "utilization_features", "condition_features", "medication_features"}
+    assert [path for path, names in read.items() if "patients.parquet" in names] == ["version=0/cohort"]

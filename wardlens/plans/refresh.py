@@ -17,21 +17,10 @@ from pyspark.sql import functions as F
 from wardlens.functions import norm_id
 from wardlens.operators.quality import with_keys
 from wardlens.plans.export import FEATURE_TABLES
-from wardlens.plans.features import ClinicalTables, all_feature_tables
+from wardlens.plans.features import ClinicalTables, written_feature_tables
 from wardlens.sources import is_complete, materialize
 
 
-def _computed(spark: SparkSession, tables: dict) -> dict:
-    t = ClinicalTables(spark, "")
-    t._cache.update(tables)
-    return all_feature_tables(t)
-
-
-def _write(version: str, tables: dict) -> DataFrame:
-    """The feature tables under ``version``, the model-ready one last, since it completes the version."""
-    return [materialize(tables[name], f"{version}/{name}") for name in FEATURE_TABLES][-1]
-
-
 def _latest(spark: SparkSession, stored: str) -> int:
     n = 0
     while is_complete(spark, f"{stored}/version={n + 1}/model_features"):
@@ -41,7 +30,7 @@ def _latest(spark: SparkSession, stored: str) -> int:
 
 def store_features(spark: SparkSession, raw: dict, stored: str) -> DataFrame:
     """The first version of the feature tables, from raw tables by name."""
-    return _write(f"{stored.rstrip('/')}/version=0", _computed(spark, raw))
+    return written_feature_tables(ClinicalTables(spark, "", raw), f"{stored.rstrip('/')}/version=0")["model_features"]
 
 
 def refresh_features(spark: SparkSession, stored: str, earlier: dict, delivery: dict) -> DataFrame:
@@ -49,19 +38,22 @@ def refresh_features(spark: SparkSession, stored: str, earlier: dict, delivery:
 
     ``earlier`` holds the raw tables that the stored features were made from,
     ``delivery`` the new rows of any of them. A delivery given again changes nothing.
+    What was computed again stays apart under ``recomputed`` in the version's folder.
     """
     stored = stored.rstrip("/")
     n = _latest(spark, stored)
     old = {name: spark.read.parquet(f"{stored}/version={n}/{name}") for name in FEATURE_TABLES}
-    touched = reduce(DataFrame.unionByName, [df.select(norm_id("patient_id").alias("patient_id"))
-                                             for df in delivery.values()]).distinct()
+    version = f"{stored}/version={n + 1}"
+    named = [df.select(norm_id("patient_id").alias("patient_id")) for df in delivery.values()]
+    touched = materialize(reduce(DataFrame.unionByName, named).distinct(), f"{version}/delivered")
     raw = {name: df if name == "patients" else with_keys(
         df.unionByName(delivery[name]) if name in delivery else df, "patient_id", touched, "patient_id")
         for name, df in earlier.items()}
-    fresh = _computed(spark, raw)
-    replaced = with_keys(old["cohort"], "patient_id", touched, "patient_id").select("stay_id")
-    updated = _write(f"{stored}/version={n + 1}", {
-        name: old[name].join(replaced, "stay_id", "left_anti").unionByName(fresh[name]) for name in FEATURE_TABLES})
+    fresh = written_feature_tables(ClinicalTables(spark, "", raw), f"{version}/recomputed")
+    replaced = materialize(with_keys(old["cohort"], "patient_id", touched, "patient_id").select("stay_id"), f"{version}/replaced")
+    # The model-ready table comes last, since it completes the version.
+    updated = [materialize(old[name].join(replaced, "stay_id", "left_anti").unionByName(fresh[name]), f"{version}/{name}")
+               for name in FEATURE_TABLES][-1]
     columns = updated.columns
     before = old["model_features"].select(F.col("stay_id").alias("_id"), F.struct(*columns).alias("_before"))
     same = F.struct(*columns).eqNullSafe(F.col("_before"))
