@@ -42,3 +42,14 @@ def test_a_delivery_replaces_its_patients_and_leaves_the_others(spark, tmp_path)
     again = store.merge_delivery(spark, folder, delivery).collect()
     assert all(not r.is_new and r.stays_before == r.stays_after for r in again)
     assert before == {t: rows(store.stored_table(spark, folder, t)) for t in before}
+
+
+def test_stored_features_are_dealt_from_written_tables(spark, tmp_path, monkeypatch):
+    read = {}
+
+    def recorded(spark, stored, version, tables, buckets):
+        read.update({t: " ".join(tables[t].inputFiles()) for t in FEATURE_TABLES})
+
+    monkeypatch.setattr(store, "_write_version", recorded)
+    store.store_patients(spark, {t: read_clinical(spark, data_dir("odd"), t) for t in CLINICAL_TABLES}, str(tmp_path))
+    assert set(read) == set(FEATURE_TABLES) and not any(f"/{t}.parquet" in files for files in read.values() for t in CLINICAL_TABLES)

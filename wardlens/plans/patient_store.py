@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardlens.functions import norm_id
 from wardlens.operators.quality import with_keys, without_keys
 from wardlens.plans.export import FEATURE_TABLES
-from wardlens.plans.features import ClinicalTables, all_feature_tables
+from wardlens.plans.features import ClinicalTables, all_feature_tables, written_feature_tables
 from wardlens.sources import CLINICAL_TABLES, is_complete, materialize
 from wardlens.sources.schemas import RAW_SCHEMAS
 
@@ -80,7 +80,9 @@ def _dealt(raw: dict[str, DataFrame], features: dict[str, DataFrame]) -> dict[st
 
 def store_patients(spark: SparkSession, raw: dict[str, DataFrame], stored: str) -> None:
     """The first version: the six clinical tables of ``raw`` and the feature tables made from them."""
-    _write_version(spark, stored.rstrip("/"), 0, _dealt(raw, feature_tables(spark, raw)), {b: 0 for b in range(BUCKETS)})
+    stored = stored.rstrip("/")
+    features = written_feature_tables(ClinicalTables(spark, "", raw), f"{stored}/version=0/computed")
+    _write_version(spark, stored, 0, _dealt(raw, features), {b: 0 for b in range(BUCKETS)})
 
 
 def merge_delivery(spark: SparkSession, stored: str, delivery: dict[str, DataFrame]) -> DataFrame:
@@ -99,9 +101,9 @@ def merge_delivery(spark: SparkSession, stored: str, delivery: dict[str, DataFra
     moved = [r.bucket for r in touched.select(bucket_of("patient_id").alias("bucket")).distinct().collect()]  # at most all buckets
     before = {t: stored_table(spark, stored, t, n) for t in (*CLINICAL_TABLES, *FEATURE_TABLES)}
     beside = {t: df.filter(F.col("bucket").isin(moved)) for t, df in before.items()}
-    fresh = _dealt(delivery, feature_tables(spark, delivery))
+    fresh = _dealt(delivery, written_feature_tables(ClinicalTables(spark, "", delivery), f"{folder}/computed"))
 
-    known = with_keys(before["cohort"], "patient_id", touched, "patient_id")
+    known = materialize(with_keys(before["cohort"], "patient_id", touched, "patient_id"), f"{folder}/replaced")
     gone = known.select("stay_id")
     kept = {t: without_keys(beside[t], patient_column(t), touched, "patient_id") for t in CLINICAL_TABLES} | {
         t: beside[t].join(gone, "stay_id", "left_anti") for t in FEATURE_TABLES}
