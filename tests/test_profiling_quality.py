@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, duck
 from wardlens.operators import profiling as pr
+from wardlens.operators import quality as q
 from wardlens.plans import overview as ov
 from wardlens.plans import profile as pf
 from wardlens.plans import quality as ql
@@ -156,3 +157,12 @@ def test_correlation_of_a_constant_side_is_null(spark):
     assert df.agg(pr.pearson(F.col("x"), F.col("y")).alias("r")).first().r is None
     cells = {(r.feature_a, r.feature_b): r.correlation for r in pr.correlation_matrix(df, ["x", "y"]).collect()}
     assert cells[("x", "y")] is None and cells[("x", "x")] == 1.0
+
+
+def test_orphans_are_found_without_sorting_or_joining_keys(spark):
+    child = spark.createDataFrame([(" A ",), ("a",), ("b",), ("B",), (None,), ("c",)], "ref string")
+    parent = spark.createDataFrame([("A",), ("a",), (None,), ("d",)], "id string")
+    found = q.orphan_values(child, "ref", parent, "id", "visits")
+    assert sorted(map(tuple, found.collect())) == [("visits", "ref", "b", 2), ("visits", "ref", "c", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan

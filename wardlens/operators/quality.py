@@ -45,15 +45,15 @@ def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
 def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str, table_name: str) -> DataFrame:
     """Normalized non-null references in ``child[fk]`` that name no ``parent[pk]``, with row counts.
 
-    References are counted per value before the anti-join, so the join sees one
-    row per distinct value however many rows share it.
+    References and existing keys meet in one aggregation with map-side combining,
+    so a task holds one small row per distinct value and sorts nothing.
     """
-    refs = (child.select(norm_id(fk).alias("key_value")).where(F.col("key_value").isNotNull())
-                 .groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count")))
-    parents = parent.select(norm_id(pk).alias("key_value")).where(F.col("key_value").isNotNull()).distinct()
-    return (refs.join(parents, "key_value", "left_anti")
-                .select(F.lit(table_name).alias("table_name"), F.lit(fk).alias("column_name"),
-                        "key_value", F.col("row_count").cast("bigint")))
+    refs = child.select(norm_id(fk).alias("key_value"), F.lit(1).alias("_ref"))
+    parents = parent.select(norm_id(pk).alias("key_value"), F.lit(None).cast("int").alias("_ref"))
+    counted = (refs.unionByName(parents).where(F.col("key_value").isNotNull())
+                   .groupBy("key_value").agg(F.count("_ref").alias("row_count"), F.count(F.lit(1)).alias("_rows")))
+    return (counted.where(F.col("row_count") == F.col("_rows"))
+                   .select(F.lit(table_name).alias("table_name"), F.lit(fk).alias("column_name"), "key_value", "row_count"))
 
 
 def invalid_numbers(df: DataFrame, value: str, by=(), type_col: str = "type", numeric_type: str = "numeric") -> DataFrame:
