@@ -9,6 +9,8 @@ import os
 
 import duckdb
 
+from wardlens.sources import RAW_SCHEMAS
+
 CLINICAL = ("patients", "encounters", "conditions", "careplans", "medications", "observations")
 
 
@@ -25,6 +27,13 @@ def duck(root: str, tables=CLINICAL) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def blank_tables(spark, folder) -> dict:
+    """The six clinical tables as files that hold one row of nulls each."""
+    for t in CLINICAL:
+        spark.createDataFrame([(None,) * len(RAW_SCHEMAS[t])], RAW_SCHEMAS[t]).write.parquet(f"{folder}/{t}.parquet")
+    return {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in CLINICAL}
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         v = float(v)

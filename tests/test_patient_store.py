@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import blank_tables, data_dir
 from wardlens.functions import norm_id
 from wardlens.plans import patient_store as store
 from wardlens.plans.export import FEATURE_TABLES
@@ -51,5 +51,5 @@ def test_stored_features_are_dealt_from_written_tables(spark, tmp_path, monkeypa
         read.update({t: " ".join(tables[t].inputFiles()) for t in FEATURE_TABLES})
 
     monkeypatch.setattr(store, "_write_version", recorded)
-    store.store_patients(spark, {t: read_clinical(spark, data_dir("odd"), t) for t in CLINICAL_TABLES}, str(tmp_path))
+    store.store_patients(spark, blank_tables(spark, tmp_path / "raw"), str(tmp_path))
     assert set(read) == set(FEATURE_TABLES) and not any(f"/{t}.parquet" in files for files in read.values() for t in CLINICAL_TABLES)

@@ -66,11 +66,10 @@ def test_ingest_summary_matches_sql(spark, tmp_path):
 
 
 def test_rows_are_not_shuffled_to_find_their_parents(spark, tmp_path):
-    raw = {t: read_clinical(spark, data_dir("odd"), t) for t in ("patients", "encounters", "observations")}
-    ids = {t: raw[t].select(F.lower(F.trim("id")).alias("id")).where("id IS NOT NULL") for t in ("patients", "encounters")}
-    judged = ig.judged_rows("observations", raw["observations"], ids, str(tmp_path))
+    rows = [("P1", "e1", "fine"), ("p2", "e1", "nobody"), ("p1", " E2 ", "no visit"), ("p3", "e3", "neither"), (None, None, "free")]
+    raw = spark.createDataFrame(rows, "patient_id string, encounter_id string, value string")
+    parents = {"patients": spark.createDataFrame([("p1",)], "id string"), "encounters": spark.createDataFrame([("e1",)], "id string")}
+    judged = ig.judged_rows("observations", raw, parents, str(tmp_path))
     assert "Exchange hashpartitioning" not in judged._jdf.queryExecution().executedPlan().toString()
-    known = {t: {r.id for r in ids[t].collect()} for t in ids}
-    for r in judged.collect():
-        missing = [c for c, t in (("patient_id", "patients"), ("encounter_id", "encounters")) if r[c] is not None and r[c] not in known[t]]
-        assert r._reason == (f"orphan {missing[0]}" if missing else None)
+    assert {r.value: r._reason for r in judged.collect()} == {
+        "fine": None, "free": None, "nobody": "orphan patient_id", "no visit": "orphan encounter_id", "neither": "orphan patient_id"}

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import data_dir
+from helpers import blank_tables, data_dir
 from wardlens.plans import features, refresh
 from wardlens.plans.features import ClinicalTables, all_feature_tables
 from wardlens.sources import CLINICAL_TABLES, read_clinical
@@ -34,6 +34,6 @@ def test_the_model_ready_table_is_assembled_from_written_tables(spark, tmp_path,
 
     for module in (features, refresh):
         monkeypatch.setattr(module, "materialize", recorded)
-    refresh.store_features(spark, {t: read_clinical(spark, data_dir("odd"), t) for t in CLINICAL_TABLES}, str(tmp_path))
+    refresh.store_features(spark, blank_tables(spark, tmp_path / "raw"), str(tmp_path))
     assert read["version=0/model_features"] == {"cohort", "utilization_features", "condition_features", "medication_features"}
     assert [path for path, names in read.items() if "patients.parquet" in names] == ["version=0/cohort"]
