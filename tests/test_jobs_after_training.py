@@ -72,6 +72,16 @@ def test_search_tries_the_default_first_and_marks_one_winner(made_up_run):
     assert max(tried, key=lambda r: r.cv_average_precision).won
 
 
+def test_search_deals_many_rows_evenly_to_tasks(spark, made_up_run, monkeypatch):
+    monkeypatch.setattr(md, "SEARCH_TASK_ROWS", 1500)
+    tried = md.random_search(made_up_run, settings=(1,), folds=2).collect()
+    assert len(tried) == 1 and tried[0].won and tried[0].cv_average_precision > 0.4
+    stored = spark.read.parquet(f"{made_up_run.out}/search_inputs")
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == made_up_run.design.where("split = 'train'").count()
+    assert len(sizes) == -(-sum(sizes) // 1500) and max(sizes) < 1.3 * min(sizes)
+
+
 def test_history_grows_from_run_to_run(spark, made_up_run):
     before = spark.read.parquet(made_up_run.history).count() if made_up_run.history else 0
     for run_id in ("first", "second"):
