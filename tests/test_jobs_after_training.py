@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql, data_dir, duck
@@ -82,6 +83,40 @@ def test_search_deals_many_rows_evenly_to_tasks(spark, made_up_run, monkeypatch)
     assert len(sizes) == -(-sum(sizes) // 1500) and max(sizes) < 1.3 * min(sizes)
 
 
+def test_average_precision_scores_every_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def probability(x):
+        scored.add(1)
+        return Vectors.dense(1 - x, x)
+
+    rows = spark.createDataFrame([(int(k % 3 == 0), k / 100) for k in range(100)], f"{md.LABEL} int, x double")
+    found = md.AveragePrecisionEvaluator().evaluate(
+        rows.withColumn("probability", F.udf(probability, VectorUDT())("x")))
+    ranks = [99 - k + 1 for k in range(99, -1, -3)]  # places of the positives, best score first
+    assert found == pytest.approx(sum((i + 1) / r for i, r in enumerate(ranks)) / len(ranks))
+    assert scored.value == 100
+
+
+def test_search_begins_with_the_longest_fits(made_up_run, monkeypatch):
+    begun, pipeline = [], md.boosted_trees_pipeline
+
+    def noted(params=None):
+        if params:
+            begun.append(params["maxIter"] * params["maxDepth"])
+        return pipeline(dict(params, maxIter=2) if params else None)
+
+    class OneAtATime(md.ThreadPoolExecutor):
+        def __init__(self, max_workers):
+            super().__init__(1)
+
+    monkeypatch.setattr(md, "boosted_trees_pipeline", noted)
+    monkeypatch.setattr(md, "ThreadPoolExecutor", OneAtATime)
+    tried = md.random_search(made_up_run, settings=(3,), folds=2).collect()
+    assert md.json.loads(tried[0].params) == md.GBT_PARAMS
+    assert len(begun) == 6 and begun == sorted(begun, reverse=True) and begun[0] > begun[-1]
+
+
 def test_history_grows_from_run_to_run(spark, made_up_run):
     before = spark.read.parquet(made_up_run.history).count() if made_up_run.history else 0
     for run_id in ("first", "second"):
